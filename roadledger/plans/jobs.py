@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.operators import bonuses, days, legs
+from roadledger.operators import bonuses, days, legs, provinces, report
 from roadledger.plans.chain import chain_from_tables
 from roadledger.policy import CORRECTED, DEFAULT, EVERY_DAY, Period, Policy
 from roadledger.sources.tables import Tables
@@ -108,4 +108,97 @@ def mission_ledger_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.select(*bonuses.LEDGER_COLUMNS)
 
 
-__all__ = [name for name in dir() if not name.startswith("_")] + ["EVERY_DAY"]
+
+
+# --- provinces and report ------------------------------------------------------------
+
+
+def province_days_for(tables: Tables, period: Period, policy: Policy = DEFAULT) -> DataFrame:
+    return provinces.province_days(tables.work_forms, tables.post_provinces, period, policy)
+
+
+def province_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days of the whole history touching the watched provinces."""
+    return province_days_for(Tables(spark, tables_dir), HISTORY)
+
+
+def day_province_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The province label(s) each credited employee-day of the history carries."""
+    t = Tables(spark, tables_dir)
+    ledger = ledger_for(t, HISTORY)
+    return provinces.day_province_labels(ledger, province_days_for(t, HISTORY))
+
+
+def province_day_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Province days of the history with the posts of their highest-numbered form."""
+    t = Tables(spark, tables_dir)
+    return provinces.province_day_posts(province_days_for(t, HISTORY), t.work_forms, HISTORY)
+
+
+def post_province_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts with no, several or unnamed province rows."""
+    t = Tables(spark, tables_dir)
+    return provinces.post_province_check(t.posts, t.post_provinces)
+
+
+def derived_report_for(
+    tables: Tables,
+    period: Period,
+    employee_id: int = -1,
+    company_id: int = -1,
+    policy: Policy = DEFAULT,
+) -> DataFrame:
+    ledger = ledger_for(tables, period, employee_id, policy)
+    return report.derived_rows(
+        ledger, tables.employees, tables.user_accounts, tables.profiles, tables.units,
+        tables.companies, province_days_for(tables, period, policy), company_id, policy,
+    )
+
+
+def manual_missions_for(
+    tables: Tables,
+    period: Period,
+    employee_id: int = -1,
+    company_id: int = -1,
+    policy: Policy = DEFAULT,
+) -> DataFrame:
+    return report.manual_missions(
+        tables.missions, tables.employees, tables.profiles, tables.units, tables.companies,
+        tables.places, period, employee_id, company_id, policy,
+    )
+
+
+def mission_report_for(
+    tables: Tables,
+    period: Period,
+    employee_id: int = -1,
+    company_id: int = -1,
+    policy: Policy = DEFAULT,
+) -> DataFrame:
+    """The period report: derived and manual rows in the 37-column layout, sorted."""
+    derived = derived_report_for(tables, period, employee_id, company_id, policy)
+    manual = report.manual_rows(
+        manual_missions_for(tables, period, employee_id, company_id, policy)
+    )
+    return report.sorted_report(derived, manual)
+
+
+def derived_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited days of the history as report rows."""
+    return derived_report_for(Tables(spark, tables_dir), HISTORY)
+
+
+def manual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hand-entered missions of the history with labels, unit, company and rate."""
+    manual = manual_missions_for(Tables(spark, tables_dir), HISTORY)
+    return manual.select(*report.MANUAL_COLUMNS)
+
+
+def mission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report over the whole history, every employee and company."""
+    return mission_report_for(Tables(spark, tables_dir), HISTORY)
+
+
+def mission_report_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report over the whole history with the report's defects fixed."""
+    return mission_report_for(Tables(spark, tables_dir), HISTORY, policy=CORRECTED)

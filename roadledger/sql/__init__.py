@@ -11,7 +11,7 @@ import datetime
 import os
 from string import Template
 
-from roadledger.functions.jalali import to_gregorian
+from roadledger.functions.jalali import shift, to_gregorian
 from roadledger.policy import Period
 
 _HERE = os.path.dirname(__file__)
@@ -52,6 +52,8 @@ def render(
         "end_day": f"DATE '{end.isoformat()}'",
         "start_text": f"'{period.start or '0000/00/00'}'",
         "end_text": f"'{period.end or '9999/99/99'}'",
+        "start_text_minus_1": f"'{shift(period.start, -1)}'" if period.start else "'0000/00/00'",
+        "end_text_plus_1": f"'{shift(period.end, 1)}'" if period.end else "'9999/99/99'",
         "employee": str(int(employee_id)),
         "corrected": "true" if corrected else "false",
     }
