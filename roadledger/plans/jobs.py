@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.operators import bonuses, days, legs, provinces, report
-from roadledger.plans.chain import chain_from_tables
+from roadledger.operators import audits, bonuses, days, legs, provinces, report, summaries
+from roadledger.plans.chain import chain_from_tables, ledger_chain
 from roadledger.policy import CORRECTED, DEFAULT, EVERY_DAY, Period, Policy
+from roadledger.session import job_folder
+from roadledger.sources import ingest
 from roadledger.sources.tables import Tables
 
 # Work and mission start dates of the data fall in these two Jalali years.
 HISTORY = Period("1402/01/01", "1403/12/30")
+# The history is closed the day after its last day (UTC).
+HISTORY_CLOSING = "2025-03-21 00:00:00"
+LATE_FORM_DAYS = 30
+LATE_ARRIVAL_DAYS = 7
 
 
 # --- legs and days -------------------------------------------------------------------
@@ -202,3 +208,257 @@ def mission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mission_report_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report over the whole history with the report's defects fixed."""
     return mission_report_for(Tables(spark, tables_dir), HISTORY, policy=CORRECTED)
+
+
+# --- ingestion -----------------------------------------------------------------------
+
+
+def work_form_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate work forms, drop reloaded copies, write the clean table (partitioned by
+    Jalali month) and its quarantine under the checkpoint folder; return the clean table."""
+    clean, _ = ingest.write_work_forms(
+        spark, tables_dir, job_folder(spark, "work_form_ingest")
+    )
+    return clean
+
+
+def work_form_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine written beside the clean work-form table: each rejected distinct row
+    with the first rule it breaks."""
+    _, rejects = ingest.write_work_forms(
+        spark, tables_dir, job_folder(spark, "work_form_ingest")
+    )
+    return rejects
+
+
+def arrival_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate arrivals and write them with their Gregorian day; repeats are kept."""
+    return ingest.write_arrivals(spark, tables_dir, job_folder(spark, "arrival_ingest"))
+
+
+def mission_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate hand-entered missions and write the distinct valid rows."""
+    return ingest.write_missions(spark, tables_dir, job_folder(spark, "mission_ingest"))
+
+
+# --- audits --------------------------------------------------------------------------
+
+
+def name_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee, post and unit names with Persian letter variants and edge spaces folded."""
+    t = Tables(spark, tables_dir)
+    return audits.name_normalize(t.employees, t.posts, t.units)
+
+
+def post_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts whose names collide ignoring case and trailing spaces."""
+    return audits.post_name_matches(Tables(spark, tables_dir).posts)
+
+
+def employee_fanout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often the report repeats each employee's rows through duplicate records."""
+    t = Tables(spark, tables_dir)
+    return audits.employee_fanout_audit(t.employees, t.profiles, t.user_accounts)
+
+
+def duplicate_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days with more than one arrival record."""
+    return audits.duplicate_arrivals(Tables(spark, tables_dir).arrivals)
+
+
+def unrouted_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work forms the report drops for lack of a route in their direction."""
+    t = Tables(spark, tables_dir)
+    return audits.unrouted_forms(t.work_forms, t.routes)
+
+
+def employee_company_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employees whose employee and profile records name different companies."""
+    t = Tables(spark, tables_dir)
+    return audits.employee_company_mismatch(t.employees, t.profiles)
+
+
+def employee_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One enriched row per employee, as the report attaches account, profile and company."""
+    t = Tables(spark, tables_dir)
+    return audits.employee_directory(t.employees, t.user_accounts, t.profiles, t.units, t.companies)
+
+
+def reloaded_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work-form ids stored more than once."""
+    return audits.reloaded_forms(Tables(spark, tables_dir).work_forms)
+
+
+def unknown_employee_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of forms, arrivals and missions whose employee is unknown."""
+    t = Tables(spark, tables_dir)
+    return audits.unknown_employee_rows(t.work_forms, t.arrivals, t.missions, t.employees)
+
+
+def route_asymmetry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post pairs stored one way only or with different distances each way."""
+    return audits.route_asymmetry(Tables(spark, tables_dir).routes)
+
+
+def route_table_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directed route pairs stored twice or with a missing distance."""
+    return audits.route_table_check(Tables(spark, tables_dir).routes)
+
+
+def clock_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid work forms whose end clock is earlier than their start clock."""
+    return audits.clock_anomalies(ingest.clean_work_forms(Tables(spark, tables_dir).work_forms))
+
+
+def late_form_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work forms recorded more than 30 days after their day, per employee and month."""
+    clean = ingest.clean_work_forms(Tables(spark, tables_dir).work_forms)
+    return audits.late_records(clean, "work_day", "form_date", LATE_FORM_DAYS)
+
+
+def arrival_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals recorded more than 7 days after the return day, per employee and month."""
+    clean = ingest.clean_arrivals(Tables(spark, tables_dir).arrivals)
+    return audits.late_records(clean, "arrival_day", "arrived_date", LATE_ARRIVAL_DAYS)
+
+
+# --- ledger reconciliations and summaries ----------------------------------------------
+
+
+def _corrected_ledger(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
+    t = Tables(spark, tables_dir)
+    return t, ledger_for(t, HISTORY, policy=CORRECTED)
+
+
+def cross_employee_bonus_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bonuses the report drops because someone else merged bonuses that date."""
+    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY)
+    return summaries.cross_employee_bonus_loss(chain.departures, chain.returns, chain.merged, HISTORY)
+
+
+def period_edge_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited rows the report dates after the period end."""
+    return summaries.period_edge_overlap(ledger_for(Tables(spark, tables_dir), HISTORY), HISTORY)
+
+
+def double_credit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days credited more than one full day."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.double_credit_days(ledger)
+
+
+def missing_rate_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited days that cannot be priced."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.missing_rate_days(ledger, t.profiles)
+
+
+def unreturned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long trip days with neither travel nor an arrival the next day."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.unreturned_trips(ledger, ingest.clean_arrivals(t.arrivals))
+
+
+def arrival_without_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals that earn nothing: no long trip the day before."""
+    t = Tables(spark, tables_dir)
+    daily = chain_from_tables(t, EVERY_DAY).days
+    return summaries.arrival_without_trip(ingest.clean_arrivals(t.arrivals), daily)
+
+
+def project_month_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited days per project code and month."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.project_month_days(ledger)
+
+
+def employee_month_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited work and bonus days per employee and month."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.employee_month_days(ledger)
+
+
+def employee_month_allowance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allowance amount per employee and month."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.employee_month_allowance(ledger, t.profiles)
+
+
+def company_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travellers, days and allowance per company and month."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    allowance = summaries.employee_month_allowance(ledger, t.profiles)
+    return summaries.company_month_summary(allowance, t.profiles, t.companies)
+
+
+def band_month_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited days per month, distance band and credit kind."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.band_month_distribution(ledger)
+
+
+def province_month_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credited days per destination-province label and month."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    labels = provinces.one_label_per_day(province_days_for(t, HISTORY))
+    return summaries.province_month_days(ledger, labels)
+
+
+def manual_derived_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days claimed by both a hand-entered mission and credited work forms."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.manual_derived_overlap(ledger, ingest.clean_missions_full(t.missions))
+
+
+def mission_trip_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive credited days per employee."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.mission_trip_spans(ledger)
+
+
+def closed_period_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days of the history whose credit changes once records entered after the
+    closing time are included."""
+    t = Tables(spark, tables_dir)
+    closing = F.lit(HISTORY_CLOSING).cast("timestamp")
+    before = chain_from_tables_filtered(t, closing, HISTORY)
+    after = ledger_for(t, HISTORY, policy=CORRECTED)
+    return summaries.closed_period_restatement(before, after)
+
+
+def chain_from_tables_filtered(t: Tables, closing: F.Column, period: Period) -> DataFrame:
+    """The corrected ledger from forms and arrivals recorded before ``closing``."""
+    recorded = F.col("recorded_at") < closing
+    chain = ledger_chain(
+        t.work_forms.where(recorded), t.routes, t.posts, t.arrivals.where(recorded), period,
+        policy=CORRECTED,
+    )
+    return chain.ledger
+
+
+def manual_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved hand-entered mission time and cost per employee and pay month."""
+    clean = ingest.clean_missions_full(Tables(spark, tables_dir).missions)
+    return summaries.manual_month_totals(clean)
+
+
+def mission_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of one employee's missions with overlapping dates."""
+    clean = ingest.clean_missions_full(Tables(spark, tables_dir).missions)
+    return summaries.mission_overlaps(clean)
+
+
+def route_usage_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most travelled qualifying routes over all dates."""
+    return summaries.route_usage_top(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+def post_month_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying legs into and out of each post per month."""
+    t = Tables(spark, tables_dir)
+    return summaries.post_month_traffic(trip_legs_for(t, EVERY_DAY), t.posts)
+
+
+def employee_travel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travel days, legs and distances per employee over all dates."""
+    return summaries.employee_travel_profile(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))

@@ -38,7 +38,16 @@ def render(
     corrected: bool = False,
     **extra: str,
 ) -> str:
-    """The SQL of job ``name`` with its parameters filled in."""
+    """The SQL of job ``name`` with its parameters filled in.
+
+    A first line ``-- chain`` may name options: ``corrected`` forces the corrected rules and
+    ``every_day`` an open period, whatever the arguments say.
+    """
+    header = _load(name).splitlines()[0].split()
+    if "corrected" in header:
+        corrected = True
+    if "every_day" in header:
+        period = Period()
     start = to_gregorian(period.start) if period.start else _OPEN_START
     end = to_gregorian(period.end) if period.end else _OPEN_END
     body = _load(name)
