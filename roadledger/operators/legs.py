@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.functions.jalali import jalali_to_date, to_gregorian
+from roadledger.functions.jalali import jalali_to_date, shift, to_gregorian
 from roadledger.policy import DEFAULT, Period, Policy
 
 LEG_COLUMNS = [
@@ -33,6 +33,22 @@ def distance_band(distance: Column, policy: Policy = DEFAULT) -> Column:
     )
 
 
+def padded_text_prefilter(text: Column, period: Period) -> Column:
+    """The padded period as a range on the stored date text.
+
+    Valid dates are zero-padded, so their text order is date order and every valid date of
+    the padded period lies in this text range. The range is a plain comparison on the
+    stored column, so Parquet skips row groups outside it; the exact test on the parsed date
+    follows.
+    """
+    cond = text.isNotNull()
+    if period.start is not None:
+        cond = cond & (text >= F.lit(shift(period.start, -1)))
+    if period.end is not None:
+        cond = cond & (text <= F.lit(shift(period.end, 1)))
+    return cond
+
+
 def padded_day_filter(day: Column, period: Period) -> Column:
     """Day within start - 1 .. end + 1, so edge days can still earn bonuses.
 
@@ -66,6 +82,7 @@ def classified_legs(
             "from_post", "to_post",
         )
         .where(employee_filter(F.col("employee_id"), employee_id))
+        .where(padded_text_prefilter(F.col("form_date"), period))
         .withColumn("day", jalali_to_date(F.col("form_date")))
         .where(padded_day_filter(F.col("day"), period))
     )

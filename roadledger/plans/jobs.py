@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.operators import audits, bonuses, days, legs, provinces, report, summaries
+from roadledger.operators import (
+    approval, audits, bonuses, days, graph, legs, provinces, report, sketches, summaries,
+)
 from roadledger.plans.chain import chain_from_tables, ledger_chain
 from roadledger.policy import CORRECTED, DEFAULT, EVERY_DAY, Period, Policy
 from roadledger.session import job_folder
@@ -462,3 +464,39 @@ def post_month_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_travel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Travel days, legs and distances per employee over all dates."""
     return summaries.employee_travel_profile(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+# --- route graph, sketches, model ----------------------------------------------------
+
+
+def route_shortest_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest road distance for post pairs travelled without a stored route."""
+    t = Tables(spark, tables_dir)
+    return graph.route_shortest_distance(spark, t.routes, t.work_forms)
+
+
+def post_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected networks of posts over stored routes."""
+    t = Tables(spark, tables_dir)
+    return graph.post_route_components(spark, t.routes, t.posts)
+
+
+def approx_distinct_travellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct travellers per destination post and month."""
+    return sketches.approx_distinct_travellers(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile leg distance per band and month."""
+    return sketches.approx_distance_quantiles(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes carrying at least one percent of all qualifying legs."""
+    return sketches.approx_top_routes(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+def mission_approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approval probability of held-out hand-entered missions."""
+    scored = approval.mission_approval_model(Tables(spark, tables_dir).missions)
+    return scored.select("mission_id", "p_approve")
