@@ -48,19 +48,11 @@ def date_to_jalali(day: Column) -> Column:
     return F.format_string("%04d/%02d/%02d", year, month, dom)
 
 
-def _parts(text: Column) -> tuple[Column, Column, Column, Column]:
-    shaped = text.rlike(_PATTERN)
-    y = F.when(shaped, F.substring(text, 1, 4).cast("long"))
-    m = F.when(shaped, F.substring(text, 6, 2).cast("long"))
-    d = F.when(shaped, F.substring(text, 9, 2).cast("long"))
-    return shaped, y, m, d
-
-
 def _month_length(y: Column, m: Column) -> Column:
-    leap = (_year_start(y + 1) - _year_start(y)) == 366
-    return (
-        F.when(m <= 6, F.lit(31)).when(m <= 11, F.lit(30)).when(leap, F.lit(30)).otherwise(F.lit(29))
-    )
+    # Year y is leap when the next year starts 366 days later, i.e. when
+    # (8y + 29) div 33 - (8y + 21) div 33 = 1.
+    leap = (_div(F.lit(8) * y + 29, 33) - _div(F.lit(8) * y + 21, 33)) == 1
+    return F.when(m <= 6, F.lit(31)).when(m <= 11, F.lit(30)).when(leap, F.lit(30)).otherwise(F.lit(29))
 
 
 def jalali_to_date(text: Column) -> Column:
@@ -69,9 +61,13 @@ def jalali_to_date(text: Column) -> Column:
     Valid means zero-padded ``yyyy/MM/dd`` with month 1..12 and day within the month's
     length in the arithmetic calendar (the last month has 30 days in leap years, else 29),
     which is exactly the set of texts that survive a round trip through the day number.
+    The expression is kept small (each part parsed once by ``try_cast``) so it stays inside
+    whole-stage codegen wherever it is used.
     """
-    shaped, y, m, d = _parts(text)
-    ok = shaped & m.between(1, 12) & (d >= 1) & (d <= _month_length(y, m))
+    y = F.substring(text, 1, 4).try_cast("int")
+    m = F.substring(text, 6, 2).try_cast("int")
+    d = F.substring(text, 9, 2).try_cast("int")
+    ok = text.rlike(_PATTERN) & m.between(1, 12) & (d >= 1) & (d <= _month_length(y, m))
     month_offset = F.when(m <= 7, F.lit(31) * (m - 1)).otherwise(F.lit(30) * (m - 1) + 6)
     number = _year_start(y) + month_offset + d - 1 - EPOCH_OFFSET
     return F.when(ok, F.date_from_unix_date(number.cast("int")))

@@ -1,12 +1,17 @@
 """Bonus days and the credited-day ledger.
 
-* Return bonus: the day after a long trip day, when an arrival is recorded on it.
+* Return bonus: the day after a long trip day, once per arrival recorded on it.
 * Departure bonus: the trip-free day before an early start on a long trip day.
 * Merged bonus: both on one employee-day, combined into one capped row.
 * Ledger: work days, merged bonuses and the single bonuses a merge did not absorb.
 
-All frames carry a ``day`` DateType column next to the Jalali text, so neighbouring days are
-``date_add``/``date_sub`` and every lookup is an equi-join on (employee, day).
+Every rule looks only at one employee's neighbouring days and the arrivals of one date, so
+all of them are evaluated in one keyed aggregation: the day rows, the day rows moved one day
+forward (return candidates) and one day back (departure candidates), and the arrivals are
+unioned and grouped by (employee, date). Each group then holds its work day, its return
+source, its departure source and its arrival count, and the bonus rows follow from those
+with no self-join. The plan has two shuffles: the daily rollup and this grouping. Both are
+keyed by (employee, date), so an account with many legs on every day still spreads evenly.
 """
 
 from __future__ import annotations
@@ -32,10 +37,30 @@ LEDGER_COLUMNS = [
     "cost_code_max", "itinerary", "credit", "band",
 ]
 _CARRIED = ["max_distance", "begin_min", "end_max", "cost_code_max", "itinerary"]
+_DAY = ["work_date", *_CARRIED]
+_DAY_TYPE = (
+    "struct<work_date:string,max_distance:int,begin_min:int,end_max:int,"
+    "cost_code_max:string,itinerary:string>"
+)
+_ROW_TYPE = (
+    "array<struct<kind:string,max_distance:int,begin_min:int,end_max:int,"
+    "cost_code_max:string,itinerary:string,credit:decimal(9,1)>>"
+)
 # The longest span of days a broadcast set of dates may cover (about 270 years).
 MAX_BROADCAST_DAYS = 100_000
 
 
+def _on_aggregate(aggregate_test: F.Column, key_test: F.Column) -> F.Column:
+    """``aggregate_test AND key_test`` as one CASE expression.
+
+    A plain conjunction is split and its test on the grouping key is pushed below the
+    aggregation, which gives every consumer of the daily rollup a different subtree, so
+    Spark can no longer reuse one shuffle for all of them. Tying the key test to an
+    aggregate output keeps it above, and the rollup is computed once.
+    """
+    return F.when(aggregate_test, key_test).otherwise(F.lit(False))
+
+
 def _lit(value: str) -> F.Column:
     return F.lit(value).cast(CREDIT)
 
@@ -52,108 +77,124 @@ def arrival_days(arrivals: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     return out.distinct() if policy.corrected else out
 
 
-def return_bonus(
+def day_events(
     days: DataFrame, arrivals: DataFrame, period: Period, policy: Policy = DEFAULT
 ) -> DataFrame:
-    """Credit on day d+1 after a day of at least the bonus distance, per arrival on d+1.
+    """One row per (employee, date) touched by the rules, with
 
-    A full day from the full-return distance, half a day below it. No bonus is paid on
-    end + 1, the day after the period.
+    * ``work``: that date's day row, if the employee travelled;
+    * ``ret``: the day row of the day before, when it can pay a return bonus on this date
+      (at least the bonus distance, and the date is not end + 1);
+    * ``dep``: the day row of the day after, when it can pay a departure bonus on this date
+      (at least the bonus distance, an early start, and the day after the period start);
+    * ``n_arrivals``: the arrivals recorded for this date.
     """
-    candidates = days.where(F.col("max_distance") >= policy.bonus_distance).withColumn(
-        "bonus_day", F.date_add("day", 1)
-    )
+    attrs = F.struct(*[F.col(c) for c in _DAY]).cast(_DAY_TYPE)
+    none = F.lit(None).cast(_DAY_TYPE)
+    zero = F.lit(0).cast("long")
+    work = days.select("employee_id", "day", attrs.alias("work"), none.alias("ret"),
+                       none.alias("dep"), zero.alias("arrivals"))
+    long_day = F.col("max_distance") >= policy.bonus_distance
+    ret_cond = long_day
     if period.end is not None:
-        after_end = F.date_add(F.lit(to_gregorian(period.end)), 1)
-        candidates = candidates.where(F.col("bonus_day") != after_end)
-    arrived = arrival_days(arrivals, policy).withColumnRenamed("arrival_day", "bonus_day")
-    joined = candidates.join(arrived, ["employee_id", "bonus_day"], "inner")
-    credit = F.when(
-        F.col("max_distance") >= policy.full_return_distance, _lit(policy.full_credit)
-    ).otherwise(_lit(policy.half_credit))
-    return _bonus_rows(joined, credit, policy)
+        ret_cond = _on_aggregate(
+            long_day, F.date_add("day", 1) != F.date_add(F.lit(to_gregorian(period.end)), 1)
+        )
+    ret = days.where(ret_cond).select(
+        "employee_id", F.date_add("day", 1).alias("day"), none.alias("work"), attrs.alias("ret"),
+        none.alias("dep"), zero.alias("arrivals"),
+    )
+    dep_cond = (
+        long_day & F.col("begin_min").isNotNull() & (F.col("begin_min") <= policy.early_start_hhmm)
+    )
+    if period.start is not None:
+        dep_cond = _on_aggregate(dep_cond, F.col("day") > F.lit(to_gregorian(period.start)))
+    dep = days.where(dep_cond).select(
+        "employee_id", F.date_sub("day", 1).alias("day"), none.alias("work"), none.alias("ret"),
+        attrs.alias("dep"), zero.alias("arrivals"),
+    )
+    arrived = arrival_days(arrivals, policy).select(
+        "employee_id", F.col("arrival_day").alias("day"), none.alias("work"), none.alias("ret"),
+        none.alias("dep"), F.lit(1).cast("long").alias("arrivals"),
+    )
+    # Each of work, ret and dep has at most one non-null value per key, because day rows are
+    # unique per (employee, day); max picks it.
+    return (
+        work.unionByName(ret).unionByName(dep).unionByName(arrived)
+        .groupBy("employee_id", "day")
+        .agg(
+            F.max("work").alias("work"), F.max("ret").alias("ret"), F.max("dep").alias("dep"),
+            F.sum("arrivals").alias("n_arrivals"),
+        )
+        .withColumn("has_return", F.col("ret").isNotNull() & (F.col("n_arrivals") > 0))
+        .withColumn("has_departure", F.col("dep").isNotNull() & F.col("work").isNull())
+        .withColumn("has_merge", F.col("has_return") & F.col("has_departure"))
+    )
 
 
-def departure_bonus(days: DataFrame, period: Period, policy: Policy = DEFAULT) -> DataFrame:
-    """Half a day on d-1 before a long trip day d that starts early, when d-1 has no trip.
+def _return_credit(source: str, policy: Policy) -> F.Column:
+    return F.when(
+        F.col(f"{source}.max_distance") >= policy.full_return_distance, _lit(policy.full_credit)
+    ).otherwise(_lit(policy.half_credit))
 
-    Only days after the period start earn one, so the bonus never lands before the start.
-    At most one row per (employee, bonus day), since ``days`` is unique per (employee, day).
-    """
-    cond = (
-        (F.col("max_distance") >= policy.bonus_distance)
-        & F.col("begin_min").isNotNull()
-        & (F.col("begin_min") <= policy.early_start_hhmm)
-    )
-    if period.start is not None:
-        cond = cond & (F.col("day") > F.lit(to_gregorian(period.start)))
-    candidates = days.where(cond).withColumn("bonus_day", F.date_sub("day", 1))
-    travelled = days.select("employee_id", F.col("day").alias("bonus_day"))
-    free = candidates.join(travelled, ["employee_id", "bonus_day"], "left_anti")
-    return _bonus_rows(free, _lit(policy.half_credit), policy)
+
+def _copies(count: F.Column) -> F.Column:
+    return F.explode(F.array_repeat(F.lit(1), count.cast("int")))
 
 
-def _bonus_rows(df: DataFrame, credit: F.Column, policy: Policy) -> DataFrame:
+def _bonus_select(df: DataFrame, source: str, credit: F.Column, policy: Policy) -> DataFrame:
     return df.select(
         "employee_id",
-        date_to_jalali(F.col("bonus_day")).alias("bonus_date"),
-        F.col("work_date").alias("source_date"),
-        *_CARRIED,
+        date_to_jalali(F.col("day")).alias("bonus_date"),
+        F.col(f"{source}.work_date").alias("source_date"),
+        *[F.col(f"{source}.{c}").alias(c) for c in _CARRIED],
         credit.alias("credit"),
-        distance_band(F.col("max_distance"), policy).alias("band"),
-        "bonus_day",
+        distance_band(F.col(f"{source}.max_distance"), policy).alias("band"),
+        F.col("day").alias("bonus_day"),
     )
 
 
-def merged_bonus(
-    departures: DataFrame, returns: DataFrame, policy: Policy = DEFAULT
-) -> DataFrame:
-    """One capped row per pair of a departure and a return bonus on one employee-day.
+def return_bonus(events: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """One row per arrival on the day after a long trip day."""
+    rows = events.where("has_return").withColumn("copy", _copies(F.col("n_arrivals")))
+    return _bonus_select(rows, "ret", _return_credit("ret", policy), policy)
+
+
+def departure_bonus(events: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """Half a day on the trip-free day before an early long trip day."""
+    return _bonus_select(events.where("has_departure"), "dep", _lit(policy.half_credit), policy)
+
+
+def merged_bonus(events: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
+    """A departure and a return bonus on one employee-day as one capped row per return row.
 
     The departure's attributes win only when its distance is strictly greater; ties go to
-    the return. A return repeated by duplicate arrivals gives repeated merged rows.
+    the return.
     """
-    y = departures.select(
-        "employee_id", "bonus_day", "bonus_date",
-        *[F.col(c).alias(f"y_{c}") for c in _CARRIED], F.col("credit").alias("y_credit"),
-    )
-    t = returns.select(
-        "employee_id", "bonus_day",
-        *[F.col(c).alias(f"t_{c}") for c in _CARRIED], F.col("credit").alias("t_credit"),
-    )
-    pairs = y.join(t, ["employee_id", "bonus_day"], "inner")
-    departure_wins = F.col("y_max_distance") > F.col("t_max_distance")
+    rows = events.where("has_merge").withColumn("copy", _copies(F.col("n_arrivals")))
+    departure_wins = F.col("dep.max_distance") > F.col("ret.max_distance")
     chosen = [
-        F.when(departure_wins, F.col(f"y_{c}")).otherwise(F.col(f"t_{c}")).alias(c)
+        F.when(departure_wins, F.col(f"dep.{c}")).otherwise(F.col(f"ret.{c}")).alias(c)
         for c in _CARRIED
     ]
-    credit = F.least(F.col("y_credit") + F.col("t_credit"), _lit(policy.credit_cap)).cast(CREDIT)
-    out = pairs.select("employee_id", "bonus_date", *chosen, credit.alias("credit"), "bonus_day")
+    credit = F.least(_lit(policy.half_credit) + _return_credit("ret", policy), _lit(policy.credit_cap))
+    out = rows.select(
+        "employee_id", date_to_jalali(F.col("day")).alias("bonus_date"), *chosen,
+        credit.cast(CREDIT).alias("credit"), F.col("day").alias("bonus_day"),
+    )
     return out.withColumn("band", distance_band(F.col("max_distance"), policy)).select(
         *MERGED_COLUMNS, "bonus_day"
     )
 
 
-def _as_ledger(df: DataFrame, kind: str, date_col: str, day_col: str) -> DataFrame:
-    return df.select(
-        "employee_id",
-        F.col(date_col).alias("ledger_date"),
-        F.lit(kind).alias("kind"),
-        *_CARRIED,
-        F.col("credit").cast(CREDIT).alias("credit"),
-        "band",
-        F.col(day_col).alias("day"),
-    )
+def _ledger_row(kind: str, source: str, credit: F.Column) -> F.Column:
+    fields = [F.lit(kind).alias("kind")]
+    fields += [F.col(f"{source}.{c}").alias(c) for c in _CARRIED]
+    fields += [credit.cast(CREDIT).alias("credit")]
+    return F.struct(*fields)
 
 
-def mission_ledger(
-    days: DataFrame,
-    departures: DataFrame,
-    returns: DataFrame,
-    merged: DataFrame,
-    period: Period,
-    policy: Policy = DEFAULT,
-) -> DataFrame:
+def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT) -> DataFrame:
     """All credited employee-days of the period, with their kind.
 
     A merged row replaces the two bonuses it was made from. As the report has always done,
@@ -162,30 +203,59 @@ def mission_ledger(
     The report keeps every day from the start on with no upper bound (end + 1 and end + 2
     appear); corrected mode keeps only days inside the period.
     """
-    singles = _as_ledger(departures, "departure", "bonus_date", "bonus_day").unionByName(
-        _as_ledger(returns, "return", "bonus_date", "bonus_day")
-    )
+    counted = F.col("n_arrivals") >= 0
+    if period.start is not None:
+        events = events.where(_on_aggregate(counted, F.col("day") >= F.lit(to_gregorian(period.start))))
+    if policy.corrected and period.end is not None:
+        events = events.where(_on_aggregate(counted, F.col("day") <= F.lit(to_gregorian(period.end))))
     if policy.corrected:
-        absorbed = merged.select("employee_id", "bonus_day").distinct()
-        kept = singles.join(
-            absorbed.withColumnRenamed("bonus_day", "day"), ["employee_id", "day"], "left_anti"
-        )
+        absorbed = F.col("has_merge")
     else:
-        absorbed_days = merged.select(F.col("bonus_day").alias("day")).distinct()
+        merged_days = events.where("has_merge").select("day").distinct().withColumn(
+            "date_merged", F.lit(True)
+        )
         if period.bounded and _span_days(period) <= MAX_BROADCAST_DAYS:
-            # Merged days lie within start - 2 .. end + 2: at most span + 4 rows.
-            absorbed_days = F.broadcast(absorbed_days)
-        kept = singles.join(absorbed_days, "day", "left_anti")
-    ledger = (
-        _as_ledger(days, "work", "work_date", "day")
-        .unionByName(_as_ledger(merged, "merged", "bonus_date", "bonus_day"))
-        .unionByName(kept)
+            # Merged days lie within start .. end + 2: at most span + 2 rows.
+            merged_days = F.broadcast(merged_days)
+        events = events.join(merged_days, "day", "left")
+        absorbed = F.coalesce(F.col("date_merged"), F.lit(False))
+
+    ret_credit = _return_credit("ret", policy)
+    merged_credit = F.least(_lit(policy.half_credit) + ret_credit, _lit(policy.credit_cap))
+    departure_wins = F.col("dep.max_distance") > F.col("ret.max_distance")
+    merged_struct = F.struct(
+        F.lit("merged").alias("kind"),
+        *[
+            F.when(departure_wins, F.col(f"dep.{c}")).otherwise(F.col(f"ret.{c}")).alias(c)
+            for c in _CARRIED
+        ],
+        merged_credit.cast(CREDIT).alias("credit"),
+    )
+    work_struct = _ledger_row("work", "work", _lit(policy.work_credit))
+    dep_struct = _ledger_row("departure", "dep", _lit(policy.half_credit))
+    ret_struct = _ledger_row("return", "ret", ret_credit)
+    empty = F.array().cast(_ROW_TYPE)
+    n = F.col("n_arrivals").cast("int")
+
+    def rows_if(cond: F.Column, rows: F.Column) -> F.Column:
+        return F.when(cond, rows.cast(_ROW_TYPE)).otherwise(empty)
+
+    rows = F.concat(
+        rows_if(F.col("work").isNotNull(), F.array(work_struct)),
+        rows_if(F.col("has_merge"), F.array_repeat(merged_struct, n)),
+        rows_if(F.col("has_departure") & ~absorbed, F.array(dep_struct)),
+        rows_if(F.col("has_return") & ~absorbed, F.array_repeat(ret_struct, n)),
+    )
+    exploded = events.select("employee_id", "day", F.explode(rows).alias("r"))
+    return exploded.select(
+        "employee_id",
+        date_to_jalali(F.col("day")).alias("ledger_date"),
+        "r.kind",
+        *[F.col(f"r.{c}").alias(c) for c in _CARRIED],
+        "r.credit",
+        distance_band(F.col("r.max_distance"), policy).alias("band"),
+        "day",
     )
-    if period.start is not None:
-        ledger = ledger.where(F.col("day") >= F.lit(to_gregorian(period.start)))
-    if policy.corrected and period.end is not None:
-        ledger = ledger.where(F.col("day") <= F.lit(to_gregorian(period.end)))
-    return ledger
 
 
 def _span_days(period: Period) -> int:

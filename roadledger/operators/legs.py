@@ -34,12 +34,12 @@ def distance_band(distance: Column, policy: Policy = DEFAULT) -> Column:
 
 
 def padded_text_prefilter(text: Column, period: Period) -> Column:
-    """The padded period as a range on the stored date text.
+    """The padded period (start - 1 .. end + 1) as a range on the stored date text.
 
-    Valid dates are zero-padded, so their text order is date order and every valid date of
-    the padded period lies in this text range. The range is a plain comparison on the
-    stored column, so Parquet skips row groups outside it; the exact test on the parsed date
-    follows.
+    Valid dates are zero-padded, so their text order is date order: among valid dates this
+    range is exactly the padded period, and invalid texts are dropped by the date parse.
+    The range is a plain comparison on the stored column, so Parquet skips row groups
+    outside it.
     """
     cond = text.isNotNull()
     if period.start is not None:
@@ -84,7 +84,7 @@ def classified_legs(
         .where(employee_filter(F.col("employee_id"), employee_id))
         .where(padded_text_prefilter(F.col("form_date"), period))
         .withColumn("day", jalali_to_date(F.col("form_date")))
-        .where(padded_day_filter(F.col("day"), period))
+        .where(F.col("day").isNotNull())
     )
     good_routes = routes.where(F.col("distance") >= policy.min_distance).select(
         "from_post", "to_post", "distance"

@@ -1,9 +1,8 @@
-"""The ledger chain wired from input tables: legs -> days -> bonuses -> ledger.
+"""The ledger chain wired from input tables: legs -> days -> day events -> ledger.
 
-Every stage is a lazy DataFrame; nothing is collected. The daily rollup feeds both bonus
-kinds, their merge and the ledger union. Spark reuses the identical exchange of the rollup
-for each consumer (``ReusedExchange`` in the plan), so the forms are scanned and shuffled
-once per ledger.
+Every stage is a lazy DataFrame; nothing is collected. The daily rollup is grouped once more
+by (employee, date) with its neighbours and the arrivals (``day_events``); bonus rows and the
+ledger are projections of that grouping, so a ledger costs two shuffles of the forms' data.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from roadledger.sources.tables import Tables
 class LedgerChain:
     legs: DataFrame
     days: DataFrame
+    events: DataFrame
     departures: DataFrame
     returns: DataFrame
     merged: DataFrame
@@ -38,11 +38,12 @@ def ledger_chain(
 ) -> LedgerChain:
     trip = legs.trip_legs(work_forms, routes, posts, period, employee_id, policy, keep_day=True)
     daily = days.mission_days(trip, policy)
-    returns = bonuses.return_bonus(daily, arrivals, period, policy)
-    departures = bonuses.departure_bonus(daily, period, policy)
-    merged = bonuses.merged_bonus(departures, returns, policy)
-    ledger = bonuses.mission_ledger(daily, departures, returns, merged, period, policy)
-    return LedgerChain(trip, daily, departures, returns, merged, ledger)
+    events = bonuses.day_events(daily, arrivals, period, policy)
+    returns = bonuses.return_bonus(events, policy)
+    departures = bonuses.departure_bonus(events, policy)
+    merged = bonuses.merged_bonus(events, policy)
+    ledger = bonuses.mission_ledger(events, period, policy)
+    return LedgerChain(trip, daily, events, departures, returns, merged, ledger)
 
 
 def chain_from_tables(
