@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH_OFFSET = 492268  # days from Jalali 0001/01/01 to 1970-01-01
@@ -83,6 +83,30 @@ def jalali_month(text: Column) -> Column:
     return F.substring(text, 1, 7)
 
 
+def jalali_calendar(spark: SparkSession, first: str, last: str) -> DataFrame:
+    """A calendar dimension of every day from ``first`` to ``last`` (Jalali texts, inclusive).
+
+    Columns: ``day`` (Gregorian date), ``jalali``, ``year``, ``month``, ``day_of_month``, and
+    the previous and next days as Jalali texts. The jobs themselves convert dates with the
+    column expressions above instead of joining this table, which keeps conversion inside
+    the stage that needs it; the dimension is for users who want a calendar to join or
+    browse. Its rows are generated by ``spark.range`` across the executors.
+    """
+    lo = (to_gregorian(first) - datetime.date(1970, 1, 1)).days
+    hi = (to_gregorian(last) - datetime.date(1970, 1, 1)).days
+    days = spark.range(lo, hi + 1).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
+    text = date_to_jalali(F.col("day"))
+    return days.select(
+        "day",
+        text.alias("jalali"),
+        F.substring(text, 1, 4).cast("int").alias("year"),
+        F.substring(text, 6, 2).cast("int").alias("month"),
+        F.substring(text, 9, 2).cast("int").alias("day_of_month"),
+        date_to_jalali(F.date_sub("day", 1)).alias("previous_day"),
+        date_to_jalali(F.date_add("day", 1)).alias("next_day"),
+    )
+
+
 # --- the same arithmetic on Python values, for folding parameters into literals ---
 
 

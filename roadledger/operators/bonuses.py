@@ -138,8 +138,29 @@ def _return_credit(source: str, policy: Policy) -> F.Column:
     ).otherwise(_lit(policy.half_credit))
 
 
-def _copies(count: F.Column) -> F.Column:
-    return F.explode(F.array_repeat(F.lit(1), count.cast("int")))
+# Rows repeated once per arrival are made in chunks of at most this many copies, so one
+# employee-day with a huge number of arrivals never becomes one huge array in a task.
+REPEAT_CHUNK = 1024
+
+
+def _in_chunks(events: DataFrame) -> DataFrame:
+    """One row per chunk of an event's arrival copies, with ``chunk`` and ``copies``.
+
+    Every event gets at least chunk 0 (with zero copies when it has no arrivals), so rows
+    that are not repeated are emitted once, on chunk 0.
+    """
+    n = F.col("n_arrivals").cast("long")
+    last = F.floor((F.greatest(n, F.lit(1)) - 1) / F.lit(REPEAT_CHUNK)).cast("long")
+    chunked = events.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    copies = F.least(F.lit(REPEAT_CHUNK).cast("long"), n - F.col("chunk") * REPEAT_CHUNK)
+    return chunked.withColumn("copies", copies.cast("int"))
+
+
+def _copies(events: DataFrame) -> DataFrame:
+    """Each event repeated ``n_arrivals`` times."""
+    return _in_chunks(events).withColumn(
+        "copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))
+    )
 
 
 def _bonus_select(df: DataFrame, source: str, credit: F.Column, policy: Policy) -> DataFrame:
@@ -156,7 +177,7 @@ def _bonus_select(df: DataFrame, source: str, credit: F.Column, policy: Policy)
 
 def return_bonus(events: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """One row per arrival on the day after a long trip day."""
-    rows = events.where("has_return").withColumn("copy", _copies(F.col("n_arrivals")))
+    rows = _copies(events.where("has_return"))
     return _bonus_select(rows, "ret", _return_credit("ret", policy), policy)
 
 
@@ -171,7 +192,7 @@ def merged_bonus(events: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     The departure's attributes win only when its distance is strictly greater; ties go to
     the return.
     """
-    rows = events.where("has_merge").withColumn("copy", _copies(F.col("n_arrivals")))
+    rows = _copies(events.where("has_merge"))
     departure_wins = F.col("dep.max_distance") > F.col("ret.max_distance")
     chosen = [
         F.when(departure_wins, F.col(f"dep.{c}")).otherwise(F.col(f"ret.{c}")).alias(c)
@@ -235,18 +256,19 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
     dep_struct = _ledger_row("departure", "dep", _lit(policy.half_credit))
     ret_struct = _ledger_row("return", "ret", ret_credit)
     empty = F.array().cast(_ROW_TYPE)
-    n = F.col("n_arrivals").cast("int")
+    n = F.col("copies")
+    once = F.col("chunk") == 0
 
     def rows_if(cond: F.Column, rows: F.Column) -> F.Column:
         return F.when(cond, rows.cast(_ROW_TYPE)).otherwise(empty)
 
     rows = F.concat(
-        rows_if(F.col("work").isNotNull(), F.array(work_struct)),
+        rows_if(once & F.col("work").isNotNull(), F.array(work_struct)),
         rows_if(F.col("has_merge"), F.array_repeat(merged_struct, n)),
-        rows_if(F.col("has_departure") & ~absorbed, F.array(dep_struct)),
+        rows_if(once & F.col("has_departure") & ~absorbed, F.array(dep_struct)),
         rows_if(F.col("has_return") & ~absorbed, F.array_repeat(ret_struct, n)),
     )
-    exploded = events.select("employee_id", "day", F.explode(rows).alias("r"))
+    exploded = _in_chunks(events).select("employee_id", "day", F.explode(rows).alias("r"))
     return exploded.select(
         "employee_id",
         date_to_jalali(F.col("day")).alias("ledger_date"),

@@ -85,3 +85,13 @@ def test_normalise_persian_is_idempotent(spark):
     twice = once.select(normalise_persian(F.col("n")).alias("n"))
     assert [r.n for r in once.collect()] == ["کریمی", "علی", None]
     assert once.collect() == twice.collect()
+
+
+def test_calendar_dimension_covers_a_leap_year_end(spark):
+    rows = jalali.jalali_calendar(spark, "1403/12/28", "1404/01/02").orderBy("day").collect()
+    texts = [r.jalali for r in rows]
+    # 1403 is a leap year in the 33-year cycle, so Esfand has 30 days.
+    assert texts == ["1403/12/28", "1403/12/29", "1403/12/30", "1404/01/01", "1404/01/02"]
+    assert [r.day for r in rows] == [jalali.to_gregorian(t) for t in texts]
+    assert rows[0].previous_day == "1403/12/27" and rows[-1].next_day == "1404/01/03"
+    assert (rows[3].year, rows[3].month, rows[3].day_of_month) == (1404, 1, 1)
