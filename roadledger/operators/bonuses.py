@@ -232,8 +232,14 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
     if policy.corrected:
         absorbed = F.col("has_merge")
     else:
-        merged_days = events.where("has_merge").select("day").distinct().withColumn(
-            "date_merged", F.lit(True)
+        # The key is tied to ``has_merge`` so that the join's inferred NOT NULL test on it
+        # stays above the grouping; pushed below, it would change one copy of the daily
+        # rollup and stop Spark from reusing that rollup's shuffle here.
+        merged_days = (
+            events.where("has_merge")
+            .select(F.when(F.col("has_merge"), F.col("day")).alias("day"))
+            .distinct()
+            .withColumn("date_merged", F.lit(True))
         )
         if period.bounded and _span_days(period) <= MAX_BROADCAST_DAYS:
             # Merged days lie within start .. end + 2: at most span + 2 rows.

@@ -82,6 +82,11 @@ def classified_legs(
             "from_post", "to_post",
         )
         .where(employee_filter(F.col("employee_id"), employee_id))
+        # A form without an employee reaches no report row. Stating the test here, at the
+        # source, keeps every copy of the plan built on these legs identical when a later
+        # inner join on the employee would otherwise push it into one copy only, which
+        # stops Spark from reusing their shared shuffle.
+        .where(F.col("employee_id").isNotNull())
         .where(padded_text_prefilter(F.col("form_date"), period))
         .withColumn("day", jalali_to_date(F.col("form_date")))
         .where(F.col("day").isNotNull())

@@ -10,7 +10,11 @@ from pyspark.sql import SparkSession
 # - AQE re-plans joins from runtime sizes (broadcast a small side, split skewed partitions)
 #   and coalesces the many small shuffle partitions of small inputs.
 # - Session time zone UTC: recorded_at is compared as a UTC date.
+# - hugeMethodLimit 8000: the JVM does not JIT-compile methods over 8000 bytes of bytecode,
+#   so a fused stage whose generated method is larger (calendar parsing plus clock reading
+#   plus three joins) would run interpreted; at this limit Spark splits such a stage instead.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -95,3 +95,28 @@ def test_calendar_dimension_covers_a_leap_year_end(spark):
     assert [r.day for r in rows] == [jalali.to_gregorian(t) for t in texts]
     assert rows[0].previous_day == "1403/12/27" and rows[-1].next_day == "1404/01/03"
     assert (rows[3].year, rows[3].month, rows[3].day_of_month) == (1404, 1, 1)
+
+
+def _pattern_reading(text):
+    """The clock reading written directly as the pattern rewrite, for comparison."""
+    trimmed = F.rtrim(text)
+    padded = F.regexp_replace(trimmed, r"^([^:]*):(?:.*:)?([^:])$", "$1:0$2")
+    digits = F.replace(padded, F.lit(":"), F.lit(""))
+    value = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
+    return F.when(trimmed.contains(":"), value)
+
+
+def test_clock_reading_matches_the_pattern_rewrite(spark):
+    # Random clock-like texts, including line breaks, letters and non-ASCII digits.
+    import random
+
+    rng = random.Random(7)
+    alphabet = list("0123456789::::  ab۷") + ["\n", "\r", " ", "\u0085"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += ["8:5\n", "8\n:5", "\n:5", "8:30:\n", ":\n", "1:2:3:4"]
+    df = spark.createDataFrame([(t,) for t in texts] + [(None,)], "t string")
+    out = df.select(
+        "t", report_hhmm(F.col("t")).alias("fast"), _pattern_reading(F.col("t")).alias("slow")
+    )
+    bad = out.where(~F.col("fast").eqNullSafe(F.col("slow"))).collect()
+    assert bad == []
