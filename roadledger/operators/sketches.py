@@ -8,15 +8,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadledger.functions.jalali import jalali_month
 
+# The per-partition summary below runs in Python workers. Shipping this module's functions
+# by value lets workers run them without the package installed or on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Relative standard deviation of the distinct-count sketch (16384 registers).
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
