@@ -6,9 +6,9 @@
 * Ledger: work days, merged bonuses and the single bonuses a merge did not absorb.
 
 Every rule looks only at one employee's neighbouring days and the arrivals of one date, so
-all of them are evaluated in one keyed aggregation: the day rows, the day rows moved one day
-forward (return candidates) and one day back (departure candidates), and the arrivals are
-unioned and grouped by (employee, date). Each group then holds its work day, its return
+all of them are evaluated in one keyed aggregation: each day row is exploded into itself, a
+copy moved one day forward (return candidate) and one moved one day back (departure
+candidate); these and the arrivals are unioned and grouped by (employee, date). Each group then holds its work day, its return
 source, its departure source and its arrival count, and the bonus rows follow from those
 with no self-join. The plan has two shuffles: the daily rollup and this grouping. Both are
 keyed by (employee, date), so an account with many legs on every day still spreads evenly.
@@ -92,26 +92,34 @@ def day_events(
     attrs = F.struct(*[F.col(c) for c in _DAY]).cast(_DAY_TYPE)
     none = F.lit(None).cast(_DAY_TYPE)
     zero = F.lit(0).cast("long")
-    work = days.select("employee_id", "day", attrs.alias("work"), none.alias("ret"),
-                       none.alias("dep"), zero.alias("arrivals"))
     long_day = F.col("max_distance") >= policy.bonus_distance
-    ret_cond = long_day
+    ret_ok = long_day
     if period.end is not None:
-        ret_cond = _on_aggregate(
-            long_day, F.date_add("day", 1) != F.date_add(F.lit(to_gregorian(period.end)), 1)
-        )
-    ret = days.where(ret_cond).select(
-        "employee_id", F.date_add("day", 1).alias("day"), none.alias("work"), attrs.alias("ret"),
-        none.alias("dep"), zero.alias("arrivals"),
-    )
-    dep_cond = (
+        # The day after must not be end + 1, i.e. the day itself is not the end.
+        ret_ok = ret_ok & (F.col("day") != F.lit(to_gregorian(period.end)))
+    dep_ok = (
         long_day & F.col("begin_min").isNotNull() & (F.col("begin_min") <= policy.early_start_hhmm)
     )
     if period.start is not None:
-        dep_cond = _on_aggregate(dep_cond, F.col("day") > F.lit(to_gregorian(period.start)))
-    dep = days.where(dep_cond).select(
-        "employee_id", F.date_sub("day", 1).alias("day"), none.alias("work"), none.alias("ret"),
-        attrs.alias("dep"), zero.alias("arrivals"),
+        dep_ok = dep_ok & (F.col("day") > F.lit(to_gregorian(period.start)))
+
+    def candidate(day, work, ret, dep):
+        return F.struct(day.alias("day"), work.alias("work"), ret.alias("ret"), dep.alias("dep"))
+
+    # Each day row yields its own work row and, when the rules allow, a return candidate on
+    # the next date and a departure candidate on the previous one. Exploding them from one
+    # projection keeps a single copy of the daily rollup in the plan, so its aggregation runs
+    # once and no filter a consumer adds can reach one copy and not the others.
+    candidates = F.array(
+        candidate(F.col("day"), attrs, none, none),
+        F.when(ret_ok, candidate(F.date_add("day", 1), none, attrs, none)),
+        F.when(dep_ok, candidate(F.date_sub("day", 1), none, none, attrs)),
+    )
+    moved = days.select(
+        "employee_id", F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("c")
+    ).select(
+        "employee_id", F.col("c.day").alias("day"), F.col("c.work").alias("work"),
+        F.col("c.ret").alias("ret"), F.col("c.dep").alias("dep"), zero.alias("arrivals"),
     )
     arrived = arrival_days(arrivals, policy).select(
         "employee_id", F.col("arrival_day").alias("day"), none.alias("work"), none.alias("ret"),
@@ -120,7 +128,7 @@ def day_events(
     # Each of work, ret and dep has at most one non-null value per key, because day rows are
     # unique per (employee, day); max picks it.
     return (
-        work.unionByName(ret).unionByName(dep).unionByName(arrived)
+        moved.unionByName(arrived)
         .groupBy("employee_id", "day")
         .agg(
             F.max("work").alias("work"), F.max("ret").alias("ret"), F.max("dep").alias("dep"),
