@@ -9,11 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadledger.llm.byte_pairs import encoding_digests
 from roadledger.llm.common import stored
 from roadledger.llm.exact_copies import exact_copies
 from roadledger.llm.packing import pack, packed_digests
+from roadledger.llm.repeated_passages import without_repeats
 from roadledger.llm.training_order import in_training_order
 from roadledger.llm.word_tokens import token_rows
 
@@ -33,6 +35,13 @@ def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_copies(_table(spark, tables_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 13 or more words of an earlier one, and the rest."""
+    kept = without_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed",
+                       F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as fixed-length token sequences in their shuffled training order."""
     documents = _table(spark, tables_dir, "documents")
