@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from roadledger.session import job_folder
 
-MAX_ROUNDS = 10_000
-
 
 class RoundStore:
     """Writes each round's state under one folder in the shared checkpoint location."""
@@ -57,7 +55,7 @@ def shortest_distances(
         ).distinct()
     )
     frontier = best
-    for _ in range(MAX_ROUNDS):
+    while True:
         reached = frontier.join(edges, frontier.node == edges.from_post).select(
             "source", F.col("to_post").alias("node"),
             (F.col("km") + F.col("weight")).alias("km"), (F.col("hops") + 1).alias("hops"),
@@ -104,41 +102,63 @@ def route_shortest_distance(spark: SparkSession, routes: DataFrame, forms: DataF
     )
 
 
+def linked_groups(links: DataFrame) -> DataFrame:
+    """(node, component) of every node in ``links`` (src, dst): the least node it is linked with,
+    directly or through others.
+
+    Each round ties all neighbours of a node to the least of them, first the larger neighbours,
+    then the smaller ones, so paths shrink to stars in a logarithmic number of rounds. It ends
+    when a round changes no edge.
+    """
+    store = RoundStore(links.sparkSession, "linked_groups")
+    edges = store.save(
+        links.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("lower"))
+        .distinct()
+    )
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("lower").alias("node"), F.col("node").alias("lower")))
+        least = both.groupBy("node").agg(F.min("lower").alias("least"))
+        tied = (
+            both.join(least, "node").where(F.col("lower") > F.col("node"))
+            .select(F.col("lower").alias("node"), F.least("node", "least").alias("lower"))
+            .distinct()
+        )
+        least = tied.groupBy("node").agg(F.min("lower").alias("least"))
+        edges = store.save(
+            tied.join(least, "node").where(F.col("lower") != F.col("least"))
+            .select(F.col("lower").alias("node"), F.col("least").alias("lower"))
+            .unionByName(least.select("node", F.col("least").alias("lower")))
+            .distinct()
+        )
+        now = edges.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("node", "lower").cast("decimal(38,0)"))
+        ).first()
+        if now == state:
+            break
+        state = now
+    return edges.select("node", F.col("lower").alias("component")).unionByName(
+        edges.select(F.col("lower").alias("node"), F.col("lower").alias("component")).distinct()
+    )
+
+
 def post_route_components(spark: SparkSession, routes: DataFrame, posts: DataFrame) -> DataFrame:
     """Connected networks of posts, routes taken both ways: each post's component is the
-    least post id reachable from it. Labels spread by min-propagation until stable."""
-    store = RoundStore(spark, "post_route_components")
-    pairs = routes.where(F.col("from_post").isNotNull() & F.col("to_post").isNotNull())
-    links = (
-        pairs.select(F.col("from_post").alias("a"), F.col("to_post").alias("b"))
-        .unionByName(pairs.select(F.col("to_post").alias("a"), F.col("from_post").alias("b")))
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+    least post id reachable from it."""
+    links = routes.where(F.col("from_post").isNotNull() & F.col("to_post").isNotNull()).select(
+        F.col("from_post").alias("src"), F.col("to_post").alias("dst")
     )
-    links = store.save(links)
     nodes = (
         posts.select(F.col("post_id").alias("node"))
-        .unionByName(links.select(F.col("a").alias("node")))
+        .unionByName(links.select(F.col("src").alias("node")))
+        .unionByName(links.select(F.col("dst").alias("node")))
         .where(F.col("node").isNotNull())
         .distinct()
     )
-    labels = store.save(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(MAX_ROUNDS):
-        offered = labels.join(links, labels.node == links.a).select(
-            F.col("b").alias("node"), F.col("component").alias("offer")
-        )
-        best_offer = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        changed = (
-            labels.join(best_offer, "node")
-            .where(F.col("offer") < F.col("component"))
-            .select("node", F.col("offer").alias("component"))
-        )
-        changed = store.save(changed)
-        if changed.isEmpty():
-            break
-        labels = store.save(
-            labels.join(changed.select("node"), "node", "left_anti").unionByName(changed)
-        )
+    labels = nodes.join(linked_groups(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
+    )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("post_id"), "component", "size"
