@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadledger.llm.byte_pairs import encoding_digests
 from roadledger.llm.common import stored
 from roadledger.llm.exact_copies import exact_copies
+from roadledger.llm.near_copies import near_copy_groups
 from roadledger.llm.packing import pack, packed_digests
 from roadledger.llm.repeated_passages import without_repeats
 from roadledger.llm.training_order import in_training_order
@@ -42,6 +43,11 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
                        F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, and the one that stays of each."""
+    return near_copy_groups(_table(spark, tables_dir, "documents"))
+
+
 def training_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as fixed-length token sequences in their shuffled training order."""
     documents = _table(spark, tables_dir, "documents")
