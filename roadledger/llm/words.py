@@ -34,6 +34,16 @@ def odd_multipliers(n: int, seed: int = 0) -> np.ndarray:
     return mix(steps * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte, whether a word starts there; a text's first byte starts a new one."""
+    inside = ~_SPACE[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    cuts = offsets[:-1][offsets[:-1] < len(data)]
+    first[cuts] = inside[cuts]
+    return first
+
+
 def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, all texts in a row, and the bounds: text i has words [b[i], b[i + 1]).
 
@@ -44,10 +54,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = ~_SPACE[data]
-    first = inside.copy()
-    first[1:] &= ~inside[:-1]
-    cuts = offsets[:-1][offsets[:-1] < len(data)]
-    first[cuts] = inside[cuts]
+    first = word_starts(data, offsets)
     starts = np.flatnonzero(first)
     bounds = np.searchsorted(starts, offsets)
     letters = data[inside]
