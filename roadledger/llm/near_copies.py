@@ -10,7 +10,7 @@ hundred million.
 A region may hold thousands of documents, so its pairs are never listed. In a first pass each
 document is compared with one neighbour only, the pivot of its deepest region that is not dense.
 Most groups are whole after that. The second pass looks at documents that share a region but not
-yet a group, and compares those whose signatures leave a chance of a link.
+yet a group, and compares all whose signatures leave a chance of a link, likely ones first.
 """
 
 from __future__ import annotations
@@ -38,6 +38,11 @@ SIGNATURE = TREES * DEPTH
 # One bit of each signature value is kept to rule out pairs. At similarity 0.75 an eighth of the
 # bits differ; more than this many of 128 do with odds of about one in a hundred million.
 MOST_DIFFERENT_BITS = 38
+# Pairs that share a region without being in one group are all compared once there are at most
+# this many, or once comparing likely ones first no longer takes this share of them away.
+FEW_PAIRS = 50_000
+LEAST_PROGRESS = 0.7
+LIKELY_PAIRS = 3
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -127,6 +132,83 @@ def _sizes_fit(one: Column, other: Column) -> Column:
     return 100 * F.least(one, other) >= LEAST_PERCENT * F.greatest(one, other)
 
 
+def _bits_fit(one: str, other: str) -> Column:
+    """Whether two signatures leave a chance of a link; ``one`` and ``other`` prefix the columns."""
+    return _different_bits(one, other) <= MOST_DIFFERENT_BITS
+
+
+def _different_bits(one: str, other: str) -> Column:
+    return (F.bit_count(F.col(f"{one}bits_a").bitwiseXOR(F.col(f"{other}bits_a")))
+            + F.bit_count(F.col(f"{one}bits_b").bitwiseXOR(F.col(f"{other}bits_b"))))
+
+
+def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of regions that hold more than one component, with their component."""
+    known = (
+        members.select("doc_id", "n_shingles", "bits_a", "bits_b", "level_0")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    )
+    mixed = (
+        known.groupBy("level_0")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .filter("low < high").select("level_0")
+    )
+    return known.join(mixed, "level_0", "left_semi")
+
+
+def _open_pairs(open_members: DataFrame) -> float:
+    """How many pairs of different components share a region, counted once for each region."""
+    sizes = open_members.groupBy("level_0", "component").agg(F.count(F.lit(1.0)).alias("n"))
+    n = F.col("n").cast("double")
+    return (
+        sizes.groupBy("level_0").agg(((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("pairs"))
+        .agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
+    )
+
+
+def _likely_pairs(open_members: DataFrame, turn: int) -> DataFrame:
+    """Each document with the most similar ones of up to 32 pivots, one for each of its regions.
+
+    A region's pivot is a member of its largest component there, another one each turn.
+    """
+    member = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n_shingles", "bits_a", "bits_b")
+    pivots = (
+        open_members.groupBy("level_0", "component")
+        .agg(F.struct(F.count(F.lit(1)), "component", F.min(member).alias("pivot")).alias("largest"))
+        .groupBy("level_0").agg(F.max("largest").alias("largest"))
+        .select("level_0", F.col("largest.component").alias("other_component"), "largest.pivot")
+    )
+    likely = F.struct(_different_bits("", "pivot.").alias("bits"), F.col("pivot.doc_id").alias("other"))
+    return (
+        open_members.join(pivots, "level_0")
+        .filter((F.col("component") != F.col("other_component")) & _bits_fit("", "pivot.")
+                & _sizes_fit(F.col("n_shingles"), F.col("pivot.n_shingles")))
+        .groupBy("doc_id").agg(F.array_sort(F.collect_set(likely)).alias("likely"))
+        .select("doc_id", F.explode(F.slice("likely", 1, LIKELY_PAIRS)).alias("likely"))
+        .select(F.least("doc_id", "likely.other").alias("src"),
+                F.greatest("doc_id", "likely.other").alias("dst")).distinct()
+    )
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (node, component) after more links between documents."""
+    if links.isEmpty():
+        return groups
+    of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_in"))
+    between = (
+        links.join(of("src"), "src", "left").join(of("dst"), "dst", "left")
+        .select(F.coalesce("src_in", "src").alias("src"), F.coalesce("dst_in", "dst").alias("dst"))
+    )
+    found = linked_groups(between).withColumnRenamed("component", "lower")
+    alone = found.join(groups, "node", "left_anti").select("node", F.col("lower").alias("component"))
+    moved = (
+        groups.join(found.withColumnRenamed("node", "component"), "component", "left")
+        .select("node", F.coalesce("lower", "component").alias("component"))
+    )
+    return stored(moved.unionByName(alone), "merged-groups")
+
+
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """Put documents linked by similarity, directly or through others, into one group.
 
@@ -187,29 +269,29 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     links = stored(_linked(nearest, texts), "first-links")
     groups = linked_groups(links)
 
-    # Second pass: documents that met in a region but are not in one group yet.
-    open_members = members.select("doc_id", "n_shingles", "bits_a", "bits_b", "level_0").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left"
-    ).withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = (
-        open_members.groupBy("level_0")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .filter("low < high").select("level_0")
-    )
-    open_members = stored(open_members.join(mixed, "level_0", "left_semi"), "open-members")
+    # Second pass: documents that met in a region but are not in one group yet. In a large group
+    # they are first compared with members of the region's largest component, the likeliest
+    # ones first, as long as that leaves many fewer pairs open.
+    compared, turn, before = nearest, 0, None
+    while True:
+        open_members = stored(_open_members(members, groups), "open-members")
+        pairs = _open_pairs(open_members)
+        if pairs <= FEW_PAIRS or before is not None and pairs > before * LEAST_PROGRESS:
+            break
+        tried = stored(_likely_pairs(open_members, turn).join(compared, ["src", "dst"], "left_anti"),
+                       "likely-pairs")
+        groups = _merged(groups, stored(_linked(tried, texts), "likely-links"))
+        compared, turn, before = compared.unionByName(tried), turn + 1, pairs
+
     a, b = open_members.alias("a"), open_members.alias("b")
-    different = (F.bit_count(F.col("a.bits_a").bitwiseXOR(F.col("b.bits_a")))
-                 + F.bit_count(F.col("a.bits_b").bitwiseXOR(F.col("b.bits_b"))))
     others = a.join(
         b,
         (F.col("a.level_0") == F.col("b.level_0")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-        & (F.col("a.component") != F.col("b.component")) & (different <= MOST_DIFFERENT_BITS)
+        & (F.col("a.component") != F.col("b.component")) & _bits_fit("a.", "b.")
         & _sizes_fit(F.col("a.n_shingles"), F.col("b.n_shingles")),
     ).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
-    others = others.join(nearest, ["src", "dst"], "left_anti")
-    more = stored(_linked(others, texts), "second-links")
-    if not more.isEmpty():
-        groups = linked_groups(links.unionByName(more))
+    others = others.join(compared, ["src", "dst"], "left_anti")
+    groups = _merged(groups, stored(_linked(others, texts), "other-links"))
 
     first = same_set.filter("copies > 1").select("set_a", "set_b", "first_id")
     return (
