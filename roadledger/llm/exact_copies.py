@@ -19,6 +19,9 @@ from roadledger.llm.common import stored
 # enough to broadcast whatever the size of the table.
 SLOT_ROWS = 64
 MOST_SPLIT_TEXTS = 100_000
+# Splitters are sampled from the texts' first characters and a hash of the rest, so that the sample
+# stays small however long the texts are. Whole texts are compared after that.
+HEAD_CHARACTERS = 16
 
 
 def exact_copies(documents: DataFrame, keep: str = "max") -> DataFrame:
@@ -41,13 +44,14 @@ def exact_copies(documents: DataFrame, keep: str = "max") -> DataFrame:
         rows.withColumn("digest", F.xxhash64("text"))
         .join(F.broadcast(frequent), "digest", "left")
         .select(
-            "doc_id", "text", F.col("slots").isNotNull().alias("split"),
+            "doc_id", "text", "digest", F.substring("text", 1, HEAD_CHARACTERS).alias("head"),
+            F.col("slots").isNotNull().alias("split"),
             F.pmod(F.xxhash64("doc_id"), F.coalesce("slots", F.lit(1))).alias("slot"),
         )
     )
-    run = Window.partitionBy("text", "slot")
+    run = Window.partitionBy("head", "digest", "slot", "text")
     runs = (
-        dealt.repartitionByRange("text", "slot")
+        dealt.repartitionByRange("head", "digest", "slot")
         .select(
             "doc_id", "split",
             F.row_number().over(run.orderBy(order("doc_id"))).alias("place"),
