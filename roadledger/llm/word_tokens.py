@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.byte_pairs import printable_bytes
-from roadledger.llm.common import ship_package
+from roadledger.llm.common import ship_package, slices
 
 END_OF_DOCUMENT = 2
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -33,6 +33,8 @@ _FIRST_UNSTABLE = "\u0130"
 CACHE_ENTRIES = 300_000
 # Words whose ids are copied to their places at a time.
 RUN_WORDS = 1 << 18
+# Text cut into words at a time.
+RUN_BYTES = 4 << 20
 
 
 class WordTokens:
@@ -175,10 +177,10 @@ def token_rows(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizer(tokenizer_path)
-        for batch in batches:
+        for run in (run for batch in batches for run in slices(batch, size=RUN_BYTES)):
             done = 0
-            for ids in words.encode(batch.column("text")):
-                part = batch.slice(done, len(ids))
+            for ids in words.encode(run.column("text")):
+                part = run.slice(done, len(ids))
                 done += len(ids)
                 counts = pc.divide(pc.binary_length(ids), words.dtype.itemsize)
                 yield pa.RecordBatch.from_arrays(
