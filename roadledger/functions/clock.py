@@ -13,12 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# First part, optional middle parts, then exactly one character after the last colon.
-_ONE_CHAR_TAIL = r"^([^:]*):(?:.*:)?([^:])$"
-# Characters a regular expression's ``.`` does not match and ``$`` may stop before.
-_LINE_BREAKS = "\n\r\u0085\u2028\u2029"
 # A well-formed clock: one or two ASCII digits, a colon, one or two ASCII digits.
-_WELL_FORMED = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_WELL_FORMED = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def has_colon(text: Column) -> Column:
@@ -32,19 +28,13 @@ def report_hhmm(text: Column) -> Column:
     The reading is: when the part after the last colon is one character, keep the part
     before the first colon, a zero and that character; otherwise drop the colons. It is
     built from ``substring_index`` and ``length``, which cost far less per row than a
-    regular expression. A text with a line break takes the pattern itself, since the
-    pattern's ``.`` and ``$`` treat line breaks specially.
+    regular expression.
     """
     trimmed = F.rtrim(text)
     first = F.substring_index(trimmed, ":", 1)
     last = F.substring_index(trimmed, ":", -1)
     undotted = F.replace(trimmed, F.lit(":"), F.lit(""))
-    plain = F.when(F.length(last) == 1, F.concat(first, F.lit("0"), last)).otherwise(undotted)
-    by_pattern = F.replace(
-        F.regexp_replace(trimmed, _ONE_CHAR_TAIL, "$1:0$2"), F.lit(":"), F.lit("")
-    )
-    has_break = F.length(F.translate(trimmed, _LINE_BREAKS, "")) < F.length(trimmed)
-    digits = F.when(has_break, by_pattern).otherwise(plain)
+    digits = F.when(F.length(last) == 1, F.concat(first, F.lit("0"), last)).otherwise(undotted)
     value = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
     return F.when(trimmed.contains(":"), value)
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH_OFFSET = 492268  # days from Jalali 0001/01/01 to 1970-01-01
-_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z"
 
 
 def _div(a: Column, b: int) -> Column:

@@ -19,7 +19,7 @@ def normalise_persian(text: Column) -> Column:
     Idempotent; NULL stays NULL.
     """
     swapped = F.translate(text, ARABIC_YEH + ARABIC_KAF, PERSIAN_YEH + PERSIAN_KAF)
-    return F.regexp_replace(swapped, r"^\s+|\s+$", "")
+    return F.regexp_replace(swapped, r"(?U)^\s+|\s+\z", "")
 
 
 def leg_label(from_name: Column, to_name: Column, distance: Column) -> Column:

@@ -24,7 +24,8 @@ def mission_days(legs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     Each aggregate is independent, so the longest leg and the earliest start may come from
     different legs. The project code is compared as text, so ``'9'`` beats ``'10'``. The
     itinerary joins leg labels in form-id order; a leg whose origin name is NULL adds no label
-    and a day with no label has a NULL itinerary.
+    and a day with no label has a NULL itinerary. Without ``policy.with_itinerary`` it is always
+    NULL, and the texts are neither joined nor shuffled.
 
     The grouping key is (employee, day), not employee alone, so an account that files many
     legs on most days still spreads over many reducers; max/min combine map-side.
@@ -32,7 +33,10 @@ def mission_days(legs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     labelled = legs.withColumn(
         "label", leg_label(F.col("from_name"), F.col("to_name"), F.col("distance"))
     )
+    itinerary = F.lit(None).cast("string")
     sep = rules.LABEL_SEPARATOR.replace("'", "''")
+    if policy.with_itinerary:
+        itinerary = F.expr(f"listagg(label, '{sep}') WITHIN GROUP (ORDER BY form_id, label)")
     days = labelled.groupBy("employee_id", "day").agg(
         F.min("work_date").alias("work_date"),
         F.max("distance").alias("max_distance"),
@@ -40,9 +44,8 @@ def mission_days(legs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         F.min("begin_hhmm").alias("begin_min"),
         F.max("end_hhmm").alias("end_max"),
         F.max(F.col("cost_code").cast("string")).alias("cost_code_max"),
-        F.expr(f"listagg(label, '{sep}') WITHIN GROUP (ORDER BY form_id, label)").alias(
-            "itinerary"
-        ),
+        F.first(itinerary).alias("itinerary") if not policy.with_itinerary
+        else itinerary.alias("itinerary"),
     )
     return days.select(
         "employee_id",

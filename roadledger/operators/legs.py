@@ -112,8 +112,9 @@ def classified_legs(
     begin_bad = F.col("begin_time").isNotNull() & ~F.coalesce(has_colon(F.col("begin_time")), F.lit(False))
     end_bad = F.col("end_time").isNotNull() & ~F.coalesce(has_colon(F.col("end_time")), F.lit(False))
     reason = (
-        F.when(begin_bad, F.lit("begin_time has no colon"))
-        .when(end_bad, F.lit("end_time has no colon"))
+        F.when(begin_bad & end_bad, F.lit("both"))
+        .when(begin_bad, F.lit("begin_time"))
+        .when(end_bad, F.lit("end_time"))
     )
     return legs.select(
         "form_id",
@@ -162,9 +163,10 @@ def leg_quarantine(
     employee_id: int = -1,
     policy: Policy = DEFAULT,
 ) -> DataFrame:
-    """Qualifying legs held back because a start or end clock has no colon, with the reason."""
+    """Qualifying legs held back because a clock has no colon; ``reason`` names the clock at
+    fault, or ``both``."""
     legs = classified_legs(work_forms, routes, posts, period, employee_id, policy)
     return legs.where(F.col("bad_clock_reason").isNotNull()).select(
-        "form_id", "employee_id", "work_date", "begin_time", "end_time", "from_post",
-        "to_post", "distance", F.col("bad_clock_reason").alias("reason"),
+        "form_id", "employee_id", "work_date", "from_post", "to_post", "distance", "begin_time",
+        "end_time", F.col("bad_clock_reason").alias("reason"),
     )

@@ -7,15 +7,20 @@ the ``*_for`` builders accept any period, employee, company and policy.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
+from roadledger.functions.jalali import jalali_to_date, month_bounds, to_jalali
 from roadledger.operators import (
     approval, audits, bonuses, days, graph, legs, provinces, report, sketches, summaries,
 )
 from roadledger.plans.chain import chain_from_tables, ledger_chain
-from roadledger.policy import CORRECTED, DEFAULT, EVERY_DAY, Period, Policy
+from roadledger.policy import (
+    CORRECTED, CORRECTED_COUNTS, DEFAULT, DEFAULT_COUNTS, EVERY_DAY, Period, Policy,
+)
 from roadledger.session import job_folder
 from roadledger.sources import ingest
 from roadledger.sources.tables import Tables
@@ -23,8 +28,20 @@ from roadledger.sources.tables import Tables
 # Work and mission start dates of the data fall in these two Jalali years.
 HISTORY = Period("1402/01/01", "1403/12/30")
 # The history is closed the day after its last day (UTC).
-HISTORY_CLOSING = "2025-03-21 00:00:00"
+HISTORY_CLOSING = "2025-03-21 00:00:00+00:00"
 LATE_FORM_DAYS = 30
+# Columns of the selected report: name in the 37-column layout, name and type here.
+SELECTION_COLUMNS = [
+    ("Id", "mission_id", "long"), ("EmpIdRef", "employee_id", "long"), ("TfIdRef", "tf_id", "long"),
+    ("Name", "first_name", "string"), ("Family", "family_name", "string"),
+    ("MTime", "mtime", "decimal(9,1)"), ("prjCode", "prj_code", "string"),
+    ("SDate", "start_date", "string"), ("EDate", "end_date", "string"), ("UserId", "user_id", "long"),
+    ("approve", "approve", "int"), ("CostPrice", "cost_price", "long"), ("GpName", "gp_name", "string"),
+    ("CompanyId", "company_id", "long"), ("CompanyName", "company_name", "string"),
+    ("MisCode", "mis_code", "int"), ("MisCodeTitle", "mis_code_title", "string"),
+    ("PerPrice", "per_price", "long"), ("MisPlace", "mis_place", "string"),
+    ("Distance", "distance", "int"),
+]
 LATE_ARRIVAL_DAYS = 7
 
 
@@ -44,10 +61,14 @@ def trip_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_legs_for(Tables(spark, tables_dir), HISTORY)
 
 
-def leg_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Qualifying legs of the whole history held back for an unreadable clock."""
+def trip_leg_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Qualifying legs that no report holds because a clock text has no colon, written to a
+    quarantine table so that they can be corrected. With the trip legs they are all qualifying
+    legs."""
     t = Tables(spark, tables_dir)
-    return legs.leg_quarantine(t.work_forms, t.routes, t.posts, HISTORY)
+    table = job_folder(spark, "trip_leg_rejects", uuid.uuid4().hex)
+    legs.leg_quarantine(t.work_forms, t.routes, t.posts, EVERY_DAY).write.parquet(table)
+    return spark.read.parquet(table)
 
 
 def clock_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +154,7 @@ def province_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_province_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The province label(s) each credited employee-day of the history carries."""
     t = Tables(spark, tables_dir)
-    ledger = ledger_for(t, HISTORY)
+    ledger = ledger_for(t, HISTORY, policy=DEFAULT_COUNTS)
     return provinces.day_province_labels(ledger, province_days_for(t, HISTORY))
 
 
@@ -212,6 +233,21 @@ def mission_report_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mission_report_for(Tables(spark, tables_dir), HISTORY, policy=CORRECTED)
 
 
+def latest_month(forms: DataFrame) -> Period | None:
+    """The Jalali month of the latest valid form date; None without one."""
+    latest = forms.agg(F.max(jalali_to_date(F.col("form_date")))).first()[0]
+    return Period(*month_bounds(to_jalali(latest)[:7])) if latest else None
+
+
+def mission_report_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report as its users ask for it: the latest month, and one company's hand-entered
+    missions. :func:`mission_report_for` takes any other month, employee and company."""
+    t = Tables(spark, tables_dir)
+    period = latest_month(t.work_forms)
+    found = mission_report_for(t, period or HISTORY, company_id=DEFAULT.default_company)
+    return found.select(*[F.col(c).cast(kind).alias(name) for c, name, kind in SELECTION_COLUMNS])
+
+
 # --- ingestion -----------------------------------------------------------------------
 
 
@@ -219,7 +255,7 @@ def work_form_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate work forms, drop reloaded copies, write the clean table (partitioned by
     Jalali month) and its quarantine under the checkpoint folder; return the clean table."""
     clean, _ = ingest.write_work_forms(
-        spark, tables_dir, job_folder(spark, "work_form_ingest")
+        spark, tables_dir, job_folder(spark, "work_form_ingest", uuid.uuid4().hex)
     )
     return clean
 
@@ -228,7 +264,7 @@ def work_form_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine written beside the clean work-form table: each rejected distinct row
     with the first rule it breaks."""
     _, rejects = ingest.write_work_forms(
-        spark, tables_dir, job_folder(spark, "work_form_ingest")
+        spark, tables_dir, job_folder(spark, "work_form_ingest", uuid.uuid4().hex)
     )
     return rejects
 
@@ -329,18 +365,19 @@ def arrival_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _corrected_ledger(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
     t = Tables(spark, tables_dir)
-    return t, ledger_for(t, HISTORY, policy=CORRECTED)
+    return t, ledger_for(t, HISTORY, policy=CORRECTED_COUNTS)
 
 
 def cross_employee_bonus_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bonuses the report drops because someone else merged bonuses that date."""
-    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY)
+    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY, policy=DEFAULT_COUNTS)
     return summaries.cross_employee_bonus_loss(chain.departures, chain.returns, chain.merged, HISTORY)
 
 
 def period_edge_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited rows the report dates after the period end."""
-    return summaries.period_edge_overlap(ledger_for(Tables(spark, tables_dir), HISTORY), HISTORY)
+    ledger = ledger_for(Tables(spark, tables_dir), HISTORY, policy=DEFAULT_COUNTS)
+    return summaries.period_edge_overlap(ledger, HISTORY)
 
 
 def double_credit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,7 +401,7 @@ def unreturned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrival_without_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Arrivals that earn nothing: no long trip the day before."""
     t = Tables(spark, tables_dir)
-    daily = chain_from_tables(t, EVERY_DAY).days
+    daily = chain_from_tables(t, EVERY_DAY, policy=DEFAULT_COUNTS).days
     return summaries.arrival_without_trip(ingest.clean_arrivals(t.arrivals), daily)
 
 
@@ -424,7 +461,7 @@ def closed_period_restatement(spark: SparkSession, tables_dir: str) -> DataFrame
     t = Tables(spark, tables_dir)
     closing = F.lit(HISTORY_CLOSING).cast("timestamp")
     before = chain_from_tables_filtered(t, closing, HISTORY)
-    after = ledger_for(t, HISTORY, policy=CORRECTED)
+    after = ledger_for(t, HISTORY, policy=CORRECTED_COUNTS)
     return summaries.closed_period_restatement(before, after)
 
 
@@ -433,7 +470,7 @@ def chain_from_tables_filtered(t: Tables, closing: F.Column, period: Period) ->
     recorded = F.col("recorded_at") < closing
     chain = ledger_chain(
         t.work_forms.where(recorded), t.routes, t.posts, t.arrivals.where(recorded), period,
-        policy=CORRECTED,
+        policy=CORRECTED_COUNTS,
     )
     return chain.ledger
 

@@ -7,7 +7,7 @@ see which rule a result depends on.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Output labels of the report, exactly as printed (the letter variants matter: the vehicle
 # labels end in Arabic yeh U+064A, the province labels use Persian yeh U+06CC).
@@ -51,11 +51,13 @@ class Policy:
     watched_provinces: tuple[int, ...] = (4, 5)
     default_company: int = 8
     default_province: str = DEFAULT_PROVINCE
-    extra: dict = field(default_factory=dict, compare=False)
+    with_itinerary: bool = True  # False leaves the itinerary text NULL, for summaries
 
 
 DEFAULT = Policy()
 CORRECTED = Policy(corrected=True)
+DEFAULT_COUNTS = Policy(with_itinerary=False)
+CORRECTED_COUNTS = Policy(corrected=True, with_itinerary=False)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ model against its AUC."""
 from __future__ import annotations
 
 import heapq
+import os
 from collections import Counter, defaultdict
 
 import pandas as pd
@@ -146,9 +147,7 @@ def _auc(labels, scores):
 
 
 def test_approval_model_quality(spark):
-    from conftest import data_dir
-
-    tables_dir = data_dir("sf0.01")
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     scored = jobs.mission_approval_model(spark, tables_dir)
     truth = (
         Tables(spark, tables_dir).missions.select("mission_id", "approve").distinct()

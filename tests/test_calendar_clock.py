@@ -100,7 +100,7 @@ def test_calendar_dimension_covers_a_leap_year_end(spark):
 def _pattern_reading(text):
     """The clock reading written directly as the pattern rewrite, for comparison."""
     trimmed = F.rtrim(text)
-    padded = F.regexp_replace(trimmed, r"^([^:]*):(?:.*:)?([^:])$", "$1:0$2")
+    padded = F.regexp_replace(trimmed, r"(?s)^([^:]*):(?:.*:)?([^:])\z", "$1:0$2")
     digits = F.replace(padded, F.lit(":"), F.lit(""))
     value = F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("int"))
     return F.when(trimmed.contains(":"), value)

@@ -158,5 +158,5 @@ def test_leg_without_colon_is_quarantined(spark):
     case = Case(spark).leg(18, 200, "800").leg(19, 200, "8:00")
     t = case.tables()
     held = leg_quarantine(t["work_forms"], t["routes"], t["posts"], PERIOD).collect()
-    assert [(r.form_id, r.reason) for r in held] == [(1, "begin_time has no colon")]
+    assert [(r.form_id, r.reason) for r in held] == [(1, "begin_time")]
     assert simple(ledger_rows(spark, case)) == expect((18, 0.5, 2), (19, 1.0, 2))

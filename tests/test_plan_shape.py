@@ -4,7 +4,7 @@ The ledger's branches (work days, return and departure candidates, the dates tha
 merged bonus) and the report's joins all start from one daily rollup. If a filter inferred
 by the optimizer reaches only one copy of that rollup, Spark can no longer reuse its
 shuffle and reads and joins the whole form table again for each copy. These tests run the
-plans and count the executed scans that feed the rollup (the ones reading ``form_id``). The
+plans and count the executed scans that feed the rollup (the ones reading ``begin_time``). The
 report's province labels read four other columns of the forms on their own, by design.
 """
 
@@ -21,7 +21,7 @@ def executed_rollup_scans(df) -> int:
     final = execution.executedPlan().toString().split("Initial Plan")[0]
     return sum(
         1 for line in final.splitlines()
-        if "FileScan parquet [form_id" in line and "work_forms.parquet" in line
+        if "FileScan parquet" in line and "begin_time#" in line and "work_forms.parquet" in line
     )
 
 
@@ -31,3 +31,12 @@ def executed_rollup_scans(df) -> int:
 ])
 def test_forms_are_scanned_once(spark, small_dir, name):
     assert executed_rollup_scans(getattr(jobs, name)(spark, small_dir)) == 1
+
+
+@pytest.mark.parametrize("name", [
+    "company_month_summary", "employee_month_allowance", "cross_employee_bonus_loss",
+    "period_edge_overlap", "closed_period_restatement", "day_province_labels",
+])
+def test_summaries_leave_the_itinerary_out(spark, small_dir, name):
+    plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "listagg" not in plan.lower()

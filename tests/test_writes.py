@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from oracle import assert_same_rows, duck, rows_of_spark
 from roadledger import sql as statements
 from roadledger.functions.jalali import month_bounds
+from roadledger.operators.legs import classified_legs
 from roadledger.plans import exports, jobs
-from roadledger.policy import Period
+from roadledger.policy import EVERY_DAY, Period
 from roadledger.session import job_folder
 from roadledger.sources.tables import Tables
 
@@ -55,6 +56,55 @@ def test_export_replaces_only_its_period(spark, small_dir):
     assert sum(a.values()) > 0 and sum(b.values()) > 0
 
 
+class _Changed(Tables):
+    """The same tables without the forms dated in some months."""
+
+    def __init__(self, spark, root, gone):
+        super().__init__(spark, root)
+        self.gone = gone
+
+    def __getattr__(self, name):
+        table = super().__getattr__(name)
+        if name == "work_forms":
+            table = table.where(~F.coalesce(F.substring("form_date", 1, 7).isin(self.gone), F.lit(False)))
+        return table
+
+
+def test_export_replaces_months_left_without_rows(spark, small_dir):
+    table = os.path.join(_folder(spark, "emptied"), "ledger")
+    period = Period("1402/10/01", "1402/11/30")
+    before = exports.export_ledger(spark, Tables(spark, small_dir), period, table)
+    assert before.where("jalali_month = '1402/11'").count() > 0
+    gone = ["1402/10", "1402/11", "1402/12"]
+    after = exports.export_ledger(spark, _Changed(spark, small_dir, gone), period, table)
+    assert after.where("jalali_month = '1402/11'").count() == 0
+
+
+def test_backfill_follows_new_input(spark, small_dir, odd_dir):
+    table = os.path.join(_folder(spark, "renewed"), "ledger")
+    fresh = os.path.join(_folder(spark, "fresh"), "ledger")
+    months = ["1402/08", "1402/09"]
+    exports.backfill_ledger(spark, Tables(spark, small_dir), table, months)
+    again = exports.backfill_ledger(spark, Tables(spark, odd_dir), table, months)
+    wanted = exports.backfill_ledger(spark, Tables(spark, odd_dir), fresh, months)
+    assert rows_of_spark(again) == rows_of_spark(wanted)
+
+
+def test_clean_forms_and_rejects_can_both_be_read(spark, small_dir):
+    clean = jobs.work_form_ingest(spark, small_dir)
+    rejects = jobs.work_form_rejects(spark, small_dir)
+    assert clean.count() > 0 and rejects.count() > 0
+
+
+def test_legs_and_rejects_are_all_qualifying_legs(spark, small_dir):
+    t = Tables(spark, small_dir)
+    held = jobs.trip_leg_rejects(spark, small_dir)
+    every = classified_legs(t.work_forms, t.routes, t.posts, EVERY_DAY)
+    legs = jobs.trip_legs_for(t, EVERY_DAY)
+    assert held.count() > 0 and held.count() + legs.count() == every.count()
+    assert {r.reason for r in held.collect()} <= {"begin_time", "end_time", "both"}
+
+
 def test_upsert_is_independent_of_cutoff_and_idempotent(spark, small_dir):
     forms = Tables(spark, small_dir).work_forms
     results = []
