@@ -87,7 +87,8 @@ def toxic_wording(toxic: list[str], ordinary: list[str]) -> bytes:
         entry = framed[first : last + STRETCH].encode()
         found[entry] = max(found.get(entry, 0), max(counts))
     ranked = sorted(found, key=lambda entry: (found[entry], entry))
-    return b"\0".join([b"", *ranked])[-TOXIC_BYTES:]
+    # The compressor does not look up matches in the last few bytes of a dictionary.
+    return b"\0".join([b"", *ranked])[-TOXIC_BYTES:] + bytes(16)
 
 
 def fit_dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
@@ -127,6 +128,8 @@ class WindowGains:
         spaces = np.flatnonzero((letters == 32) | ((letters >= 9) & (letters <= 13)))
         next_space = np.searchsorted(spaces, np.arange(0, len(data), WINDOW_BYTES))
         starts = np.unique(np.append(spaces[next_space[next_space < len(spaces)]], 0))
+        # Too short to compress alone, the end of a text belongs to the window before.
+        starts = starts[(starts == 0) | (len(data) - starts >= WINDOW_BYTES // 2)]
         segments = np.stack([starts, np.diff(starts, append=len(data))], axis=1)
         windows = zstandard.BufferWithSegments(data, segments.astype("<u8").tobytes())
         plain, toxic = (
