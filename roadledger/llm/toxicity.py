@@ -1,10 +1,10 @@
 """Toxic documents by compression distance: which of two zstandard dictionaries fits better.
 
 One dictionary is trained on ordinary text. The other starts from the same bytes and adds the
-stretches that keep occurring in toxic texts but never in ordinary ones. Every text is cut into
-short windows, and each window is compressed with both. Where the second length is smaller, the
-window holds toxic wording; a curve fitted on labelled texts turns the largest gains of a text
-into a probability.
+stretches of words that are much more frequent in toxic texts than in ordinary ones. Every text is
+cut into short windows, and each window is compressed with both. Where the second length is smaller,
+the window holds toxic wording; a curve fitted on labelled texts turns the largest gains of a text
+into a probability, so that one stray use counts less than several.
 
 Only fitting uses a sample of the labelled rows, bounded by ``SAMPLE_TEXTS`` texts of each label
 and ``SAMPLE_BYTES`` in all. Scoring reads every window of every text.
@@ -29,7 +29,12 @@ SAMPLE_BYTES = 64 << 20
 # Windows start at the first white space after each multiple of this many bytes.
 WINDOW_BYTES = 64
 # Length of the shortest stretch that counts as wording; the compressor ignores shorter matches.
-STRETCH = 5
+STRETCH = 6
+LONGEST_STRETCH = 9
+# Toxic wording is so many times as frequent in toxic texts as in ordinary ones, and the likelihood
+# ratio statistic of the two frequencies is so large, which chance reaches once in 100,000 times.
+LEAST_RATIO = 3
+LEAST_EVIDENCE = 20
 ORDINARY_BYTES = 15_000
 TOXIC_BYTES = 4_000
 # A document's value is the sum of its largest gains.
@@ -49,46 +54,85 @@ class ToxicityModel:
     chances: tuple[float, ...] = (0.0,)
 
 
-def _stretches(word: str) -> list[str]:
-    framed = f" {word} "
-    return [framed[i : i + STRETCH] for i in range(len(framed) - STRETCH + 1)]
+def _word_uses(texts: list[str]) -> dict[str, int]:
+    """How often each word is used. After the same word it counts once, so copies of one text do
+    not make its words look frequent."""
+    ids: dict[str, int] = {}
+    pairs = [np.zeros(0, np.uint64)]
+    for text in texts:
+        own = [ids.setdefault(word, len(ids) + 1) for word in _WORD.findall(text)]
+        words = np.array([0, *own], np.uint64)
+        pairs.append(np.unique(words[:-1] << np.uint64(32) | words[1:]))
+    used = np.unique(np.concatenate(pairs)) & np.uint64(0xFFFFFFFF)
+    return dict(zip(ids, np.bincount(used.astype(np.int64), minlength=len(ids) + 1)[1:].tolist()))
+
+
+def _stretches(word: str, known: dict[str, int]) -> set[str]:
+    """The known stretches of a word. Each has its own beginnings among the known ones."""
+    framed, found = f" {word} ", set()
+    for start in range(len(framed) - STRETCH + 1):
+        for end in range(start + STRETCH, min(start + LONGEST_STRETCH, len(framed)) + 1):
+            if framed[start:end] not in known:
+                break
+            found.add(framed[start:end])
+    return found
+
+
+def _frequent_stretches(uses: dict[str, int], least: float) -> dict[str, int]:
+    """Stretches of words with at least ``least`` uses, numbered, longest first."""
+    frequent: dict[str, int] = {}
+    for size in range(STRETCH, LONGEST_STRETCH + 1):
+        counts: dict[str, int] = {}
+        for word, n in uses.items():
+            framed = f" {word} "
+            for part in {framed[i : i + size] for i in range(len(framed) - size + 1)}:
+                if size == STRETCH or part[:-1] in frequent:
+                    counts[part] = counts.get(part, 0) + n
+        frequent |= {part: n for part, n in counts.items() if n >= least}
+    return {part: i for i, part in enumerate(sorted(frequent, key=lambda s: (-len(s), s)))}
 
 
 def toxic_wording(toxic: list[str], ordinary: list[str]) -> bytes:
-    """Stretches of words frequent in toxic texts and absent from ordinary ones, best last.
+    """Stretches of words that are much more frequent in toxic texts than in ordinary ones, best
+    last.
 
-    A stretch counts once for each word that stands before it, so copies of one text do not make
-    its words look frequent.
+    The stretch with the strongest evidence (a likelihood ratio test of its two frequencies) comes
+    first; the words that have it are then left out, so that the next one explains other words.
     """
-    plain_words = {w for text in ordinary for w in set(_WORD.findall(text))}
-    plain = {s for w in plain_words for s in _stretches(w)}
-    before: dict[str, set[str]] = {}
-    words = set()
-    for text in toxic:
-        last = ""
-        for word in _WORD.findall(text):
-            if word not in plain_words:
-                words.add(word)
-                for stretch in _stretches(word):
-                    if stretch not in plain:
-                        before.setdefault(stretch, set()).add(last)
-            last = word
-    least = max(3, len(toxic) // 100)
-    found: dict[bytes, int] = {}
-    for word in sorted(words):
-        framed, counts = f" {word} ", [len(before.get(s, ())) for s in _stretches(word)]
-        if max(counts, default=0) < least:
-            continue
-        first = last = counts.index(max(counts))
-        while first and counts[first - 1] >= least:
-            first -= 1
-        while last + 1 < len(counts) and counts[last + 1] >= least:
-            last += 1
-        entry = framed[first : last + STRETCH].encode()
-        found[entry] = max(found.get(entry, 0), max(counts))
-    ranked = sorted(found, key=lambda entry: (found[entry], entry))
+    in_toxic, in_ordinary = _word_uses(toxic), _word_uses(ordinary)
+    totals = np.array([sum(in_toxic.values()) + 1, sum(in_ordinary.values()) + 1], np.float64)
+    share = totals / totals.sum()
+    # With fewer uses, not even a stretch that ordinary texts never have is evidence enough.
+    known = _frequent_stretches(in_toxic, LEAST_EVIDENCE / (-2 * np.log(share[0])))
+    stretches = list(known)
+    parts, uses = [], []
+    for word in sorted(in_toxic.keys() | in_ordinary.keys()):
+        if own := _stretches(word, known):
+            parts.append(np.array([known[s] for s in own]))
+            uses.append((in_toxic.get(word, 0), in_ordinary.get(word, 0)))
+    words_with: list[list[int]] = [[] for _ in stretches]
+    counts = np.zeros((len(stretches), 2))
+    for word, own in enumerate(parts):
+        counts[own] += uses[word]
+        for k in own:
+            words_with[k].append(word)
+    left, chosen, size = set(range(len(parts))), [], 0
+    while stretches:
+        expected = counts.sum(axis=1, keepdims=True) * share
+        terms = counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))
+        rates = counts / totals
+        evidence = np.where(rates[:, 0] > LEAST_RATIO * rates[:, 1], 2 * terms.sum(axis=1), 0)
+        best = int(evidence.argmax())
+        entry = stretches[best].encode()
+        size += len(entry) + 1
+        if evidence[best] < LEAST_EVIDENCE or size > TOXIC_BYTES:
+            break
+        chosen.append(entry)
+        for word in left.intersection(words_with[best]):
+            counts[parts[word]] -= uses[word]
+            left.remove(word)
     # The compressor does not look up matches in the last few bytes of a dictionary.
-    return b"\0".join([b"", *ranked])[-TOXIC_BYTES:] + bytes(16)
+    return b"\0".join([b"", *reversed(chosen)]) + bytes(16)
 
 
 def fit_dictionaries(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
@@ -140,16 +184,20 @@ class WindowGains:
 
 
 def calibrate(gains: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[tuple, tuple]:
-    """A rising curve from gain to probability: neighbouring values are pooled until none falls."""
+    """A rising curve from gain to probability: neighbouring values are pooled until none falls.
+
+    All values of a pool have its probability; between two pools the curve is a straight line.
+    """
     pools: list[list[float]] = []
     for value in np.unique(gains):
         at = gains == value
         hits, all_of = float((weights * toxic)[at].sum()), float(weights[at].sum())
-        pools.append([float(value) * all_of, hits, all_of])
-        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-            last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    return (tuple(v / n for v, _, n in pools), tuple(hits / n for _, hits, n in pools))
+        pools.append([float(value), float(value), hits, all_of])
+        while len(pools) > 1 and pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]:
+            _, end, hits, all_of = pools.pop()
+            pools[-1] = [pools[-1][0], end, pools[-1][2] + hits, pools[-1][3] + all_of]
+    curve = {value: hits / n for start, end, hits, n in pools for value in (start, end)}
+    return tuple(curve), tuple(curve.values())
 
 
 def fit(texts: list[str], toxic: list[int], toxic_share: float) -> ToxicityModel:

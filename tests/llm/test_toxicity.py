@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from roadledger.llm.toxicity import calibrate, fit_toxicity, with_toxicity
+from roadledger.llm.toxicity import WindowGains, calibrate, fit, fit_toxicity, with_toxicity
 
 import numpy as np
 
@@ -34,6 +34,25 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.toxicity <= 1 for r in scored)
 
 
+def test_stray_uses_in_ordinary_texts():
+    def texts(seed):
+        rng = random.Random(seed)
+        for _ in range(600):
+            words = " ".join(_text(rng, False) for _ in range(4)).split()
+            # Several made-up toxic words in a fifth of the texts, a single one in another tenth.
+            uses = rng.choice([4, 4, 1, 0, 0, 0, 0, 0, 0, 0])
+            for _ in range(uses):
+                words.insert(rng.randrange(len(words)), rng.choice(TOXIC) + rng.choice(PARTS))
+            yield " ".join(words), int(uses > 1)
+
+    model = fit(*map(list, zip(*texts(5))), 0.2)
+    gains = WindowGains(model)
+    score = lambda text: np.interp(gains.largest(text), model.values, model.chances)
+    found = [(score(text) >= 0.3, bool(toxic)) for text, toxic in texts(6)]
+    assert np.mean([hit for hit, toxic in found if toxic]) >= 0.95
+    assert np.mean([hit for hit, toxic in found if not toxic]) <= 0.05
+
+
 def test_odd_rows(spark):
     known = _rows(3, 200) + [(900, None, 1), (901, "", 0), (902, "x", None), (None, "y", 1)]
     table = spark.createDataFrame(known, "doc_id long, text string, toxic int")
