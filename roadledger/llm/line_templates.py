@@ -4,7 +4,8 @@ A line goes down the tree by its number of words, then by its leading words, to
 stands for a template: the rest of its words with one stretch left open, as names, titles and
 numbers change from document to document. The rest is cut into ``FIELDS`` stretches and the line
 has a template for each one left open, so two lines meet if they differ in one stretch only.
-Words with a digit always count as variable.
+Words with a digit always count as variable, except in a line of one or two words that all have
+one, as nothing fixed would be left. Such short lines have a template like all others.
 
 A template recurs if enough unrelated documents have it. Copies of a document are not unrelated:
 they share the smallest hash of their word runs, and count once.
@@ -25,8 +26,6 @@ from roadledger.llm.words import mix, odd_multipliers, run_hashes, word_hashes,
 
 LEADING_WORDS = 2
 FIELDS = 4
-# Shorter lines recur by chance and are never dropped.
-LEAST_WORDS = 3
 LEAST_DOCUMENTS = 10
 FAMILY_RUN = 5
 
@@ -34,11 +33,11 @@ FAMILY_RUN = 5
 def line_templates(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The template keys of each line and the line each belongs to.
 
-    Line i has the word hashes ``words[bounds[i]:bounds[i + 1]]``. Lines with fewer than
-    ``LEAST_WORDS`` words have no template, and those with no room for fields have one.
+    Line i has the word hashes ``words[bounds[i]:bounds[i + 1]]``. Lines without words
+    have no template, and those with no room for fields have one.
     """
     counts = np.diff(bounds)
-    lines = np.flatnonzero(counts >= LEAST_WORDS)
+    lines = np.flatnonzero(counts)
     if not len(lines):
         return np.zeros(0, np.uint64), lines
     sizes = counts[lines]
@@ -63,13 +62,17 @@ def line_templates(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _masked(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of lines, all words with a digit made equal."""
+    """Word hashes of lines, all words with a digit made equal unless a short line has no others."""
     words, bounds = word_hashes(lines)
     data, offsets = text_bytes(lines)
     digits = np.flatnonzero((data >= 48) & (data <= 57))
     if len(digits):
         starts = np.flatnonzero(word_starts(data, offsets))
-        words[np.searchsorted(starts, digits, side="right") - 1] = 0
+        masked = np.zeros(len(words), bool)
+        masked[np.searchsorted(starts, digits, side="right") - 1] = True
+        counts, before = np.diff(bounds), np.concatenate([[0], np.cumsum(masked)])
+        bare = (counts <= LEADING_WORDS) & (before[bounds[1:]] - before[bounds[:-1]] == counts)
+        words[masked & ~np.repeat(bare, counts)] = 0
     return words, bounds
 
 

@@ -29,9 +29,8 @@ def test_templates_with_a_variable_stretch_go(spark):
         assert (found[i].n_lines, found[i].n_dropped) == (2, 1)
 
 
-def test_rare_lines_short_lines_and_copies_stay(spark):
-    rows = [(i, _own(i) + "\nseen in few texts only\nOh yes", None) for i in range(5)]
-    rows += [(i, _own(i) + "\nOh yes", None) for i in range(5, 30)]
+def test_rare_lines_and_copies_stay(spark):
+    rows = [(i, _own(i) + "\nseen in few texts only\nOh no", None) for i in range(5)]
     rows += [(i, "one text that was copied many times over\nwith a second line here", None)
              for i in range(100, 140)]
     found = without_boilerplate(_table(spark, rows)).collect()
@@ -39,6 +38,14 @@ def test_rare_lines_short_lines_and_copies_stay(spark):
     assert not any(r.n_dropped for r in found)
 
 
+def test_short_lines_go_as_well(spark):
+    rows = [(i, f"{_own(i)}\nOh yes\n\nShare\nPage {i}\n{i}\n2024", None) for i in range(30)]
+    found = {r.doc_id: r for r in without_boilerplate(_table(spark, rows)).collect()}
+    assert found[0].text == rows[0][1]
+    for i in range(1, 30):
+        assert found[i].text == f"{_own(i)}\n\n{i}" and found[i].n_dropped == 4
+
+
 def test_odd_rows(spark):
     notice = NOTICE.format("here")
     rows = [(i, _own(i) + "\n" + notice, None) for i in range(12)]
