@@ -25,9 +25,9 @@ from roadledger.llm.words import run_hashes, word_hashes
 
 SPAN_WORDS = 13
 ANCHOR_WORDS = 4
-# Bytes kept of a span's hash. Spans are compared only where their anchors' 64-bit hashes agree,
-# so two different ones are taken for equal with odds of about 2**-104.
-SPAN_BYTES = 5
+# Bytes of a span's hash. All are kept: spans around a frequent phrase share their anchor, so only
+# their own hashes tell them apart.
+SPAN_BYTES = 8
 _LAST_ID = (1 << 63) - 1
 
 
@@ -68,11 +68,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = ids[done : done + part.num_rows]
             done += part.num_rows
             text, place, counts, anchors, spans = anchored_blocks(*word_hashes(part.column("text")))
-            packed = np.ascontiguousarray(spans.view(np.uint8).reshape(-1, 8)[:, :SPAN_BYTES])
             offsets = np.concatenate([[0], np.cumsum(counts)]) * SPAN_BYTES
             hashes = pa.BinaryArray.from_buffers(
                 pa.binary(), len(text),
-                [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(packed)],
+                [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spans)],
             )
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(own[text]),

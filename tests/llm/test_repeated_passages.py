@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
+from roadledger.llm import repeated_passages
 from roadledger.llm.repeated_passages import without_repeats
 
 
@@ -33,3 +37,18 @@ def test_against_all_spans(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS place")
     assert {tuple(r) for r in without_repeats(table).collect()} == wanted
     assert without_repeats(table.limit(0)).count() == 0
+
+
+def test_all_bytes_of_a_hash_count(monkeypatch):
+    """Two spans under one anchor whose hashes differ in the highest byte only are not equal."""
+    def blocks(words, bounds):
+        one = np.ones(3, np.int64)
+        spans = np.array([5, 5 | 1 << 63, 5], np.uint64)
+        return np.arange(3), 0 * one, one, one.astype(np.uint64), spans
+
+    monkeypatch.setattr(repeated_passages, "anchored_blocks", blocks)
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["a", "b", "c"]})
+    found = list(repeated_passages._repeats(repeated_passages._blocks(iter([texts]))))
+    assert [row for batch in found for row in batch.to_pylist()] == [
+        {"doc_id": 3, "place": 0, "spans": 1}
+    ]
