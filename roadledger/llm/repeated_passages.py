@@ -1,13 +1,12 @@
-"""Passages that occur in an earlier document, found by relative Lempel-Ziv parsing.
+"""Passages that occur in an earlier document, found by looking up every span of 13 words.
 
-Every document is parsed against an index of all documents with smaller ids: from left to right
-it is cut into factors, each as long as the index knows it. Factors of at least ``SPAN_WORDS``
-words are duplicate spans; words between them are new.
+A span that a document with a smaller id has as well is a duplicate; words in no such span are new.
+Longer passages are covered by their overlapping spans.
 
-The index holds blocks. A span of 13 words belongs to the block of its anchor, the 4-word group
+Spans are exchanged in blocks. A span of 13 words belongs to the block of its anchor, the 4-word group
 in it with the smallest hash; consecutive spans mostly share an anchor, so a block covers about
 five of them. Equal spans have equal anchors wherever they stand. So one exchange by anchor
-brings all equal spans together, and a factor that runs over the border of two blocks is still
+brings all equal spans together, and a passage that runs over the border of two blocks is still
 checked span by span.
 """
 
