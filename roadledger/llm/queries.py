@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.llm.ball_trees import best_documents
 from roadledger.llm.bit_slices import nearest_vectors, quantised
 from roadledger.llm.byte_pairs import encoding_digests
 from roadledger.llm.common import stored
 from roadledger.llm.exact_copies import exact_copies
+from roadledger.llm.language_centroids import fit_languages, with_language
 from roadledger.llm.line_templates import without_boilerplate
 from roadledger.llm.near_copies import near_copy_groups
 from roadledger.llm.packing import pack, packed_digests
@@ -117,3 +119,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= REJECT_FROM).cast("int").alias("predicted"),
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return best_documents(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document. A fifth of all documents, chosen by a checksum of the id, is
+    held out: their languages are not used, so that they can measure the predictions.
+
+    A text whose nearest centroid is unusually far keeps that language, marked ``rejected``."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_languages(documents.filter(~held_out))
+    return with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("nearest_lang").alias("lang_pred"),
+        F.col("similarity").alias("score"), F.col("lang_rejected").alias("rejected"),
+    )
