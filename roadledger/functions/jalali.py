@@ -45,7 +45,7 @@ def date_to_jalali(day: Column) -> Column:
     first_half = doy < 186
     month = F.when(first_half, _div(doy, 31) + 1).otherwise(_div(doy - 6, 30) + 1)
     dom = F.when(first_half, F.pmod(doy, F.lit(31)) + 1).otherwise(F.pmod(doy - 6, F.lit(30)) + 1)
-    return F.format_string("%04d/%02d/%02d", year, month, dom)
+    return F.when(day.isNotNull(), F.format_string("%04d/%02d/%02d", year, month, dom))
 
 
 def _month_length(y: Column, m: Column) -> Column:

@@ -19,10 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.jalali import date_to_jalali, jalali_to_date, to_gregorian
+from roadledger.functions.jalali import date_to_jalali, jalali_to_date
 from roadledger.operators.days import CREDIT
 from roadledger.operators.legs import distance_band
-from roadledger.policy import DEFAULT, Period, Policy
+from roadledger.operators.spans import Span
+from roadledger.policy import DEFAULT, Policy
 
 BONUS_COLUMNS = [
     "employee_id", "bonus_date", "source_date", "max_distance", "begin_min", "end_max",
@@ -78,9 +79,10 @@ def arrival_days(arrivals: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 
 
 def day_events(
-    days: DataFrame, arrivals: DataFrame, period: Period, policy: Policy = DEFAULT
+    days: DataFrame, arrivals: DataFrame, span: Span, policy: Policy = DEFAULT
 ) -> DataFrame:
-    """One row per (employee, date) touched by the rules, with
+    """One row per (employee, date) touched by the rules (in each month's ledger, if ``span`` is
+    every month), with
 
     * ``work``: that date's day row, if the employee travelled;
     * ``ret``: the day row of the day before, when it can pay a return bonus on this date
@@ -89,19 +91,30 @@ def day_events(
       (at least the bonus distance, an early start, and the day after the period start);
     * ``n_arrivals``: the arrivals recorded for this date.
     """
+    arrived = arrival_days(arrivals, policy).withColumnRenamed("arrival_day", "day")
+    return dated_events(days, arrived, span, policy)
+
+
+def dated_events(
+    days: DataFrame, arrived: DataFrame, span: Span, policy: Policy = DEFAULT
+) -> DataFrame:
+    """:func:`day_events` from arrivals that are already an employee and a ``day``."""
+    days = span.with_runs(days, 1, 1)
     attrs = F.struct(*[F.col(c) for c in _DAY]).cast(_DAY_TYPE)
     none = F.lit(None).cast(_DAY_TYPE)
     zero = F.lit(0).cast("long")
     long_day = F.col("max_distance") >= policy.bonus_distance
     ret_ok = long_day
-    if period.end is not None:
-        # The day after must not be end + 1, i.e. the day itself is not the end.
-        ret_ok = ret_ok & (F.col("day") != F.lit(to_gregorian(period.end)))
+    # The day after must not be end + 1, i.e. the day itself is not the end.
+    not_last = span.not_last(F.col("day"))
+    if not_last is not None:
+        ret_ok = ret_ok & not_last
     dep_ok = (
         long_day & F.col("begin_min").isNotNull() & (F.col("begin_min") <= policy.early_start_hhmm)
     )
-    if period.start is not None:
-        dep_ok = dep_ok & (F.col("day") > F.lit(to_gregorian(period.start)))
+    after_first = span.after_first(F.col("day"))
+    if after_first is not None:
+        dep_ok = dep_ok & after_first
 
     def candidate(day, work, ret, dep):
         return F.struct(day.alias("day"), work.alias("work"), ret.alias("ret"), dep.alias("dep"))
@@ -116,20 +129,22 @@ def day_events(
         F.when(dep_ok, candidate(F.date_sub("day", 1), none, none, attrs)),
     )
     moved = days.select(
-        "employee_id", F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("c")
+        "employee_id", *span.keys,
+        F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("c"),
     ).select(
-        "employee_id", F.col("c.day").alias("day"), F.col("c.work").alias("work"),
+        "employee_id", *span.keys, F.col("c.day").alias("day"), F.col("c.work").alias("work"),
         F.col("c.ret").alias("ret"), F.col("c.dep").alias("dep"), zero.alias("arrivals"),
     )
-    arrived = arrival_days(arrivals, policy).select(
-        "employee_id", F.col("arrival_day").alias("day"), none.alias("work"), none.alias("ret"),
+    # The last day row is dated end + 1; it pays a return bonus on end + 2.
+    arrived = span.with_runs(arrived, 2, 0).select(
+        "employee_id", *span.keys, "day", none.alias("work"), none.alias("ret"),
         none.alias("dep"), F.lit(1).cast("long").alias("arrivals"),
     )
     # Each of work, ret and dep has at most one non-null value per key, because day rows are
     # unique per (employee, day); max picks it.
     return (
         moved.unionByName(arrived)
-        .groupBy("employee_id", "day")
+        .groupBy("employee_id", *span.keys, "day")
         .agg(
             F.max("work").alias("work"), F.max("ret").alias("ret"), F.max("dep").alias("dep"),
             F.sum("arrivals").alias("n_arrivals"),
@@ -223,7 +238,7 @@ def _ledger_row(kind: str, source: str, credit: F.Column) -> F.Column:
     return F.struct(*fields)
 
 
-def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT) -> DataFrame:
+def mission_ledger(events: DataFrame, span: Span, policy: Policy = DEFAULT) -> DataFrame:
     """All credited employee-days of the period, with their kind.
 
     A merged row replaces the two bonuses it was made from. As the report has always done,
@@ -233,10 +248,11 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
     appear); corrected mode keeps only days inside the period.
     """
     counted = F.col("n_arrivals") >= 0
-    if period.start is not None:
-        events = events.where(_on_aggregate(counted, F.col("day") >= F.lit(to_gregorian(period.start))))
-    if policy.corrected and period.end is not None:
-        events = events.where(_on_aggregate(counted, F.col("day") <= F.lit(to_gregorian(period.end))))
+    from_first, to_last = span.from_first(F.col("day")), span.to_last(F.col("day"))
+    if from_first is not None:
+        events = events.where(_on_aggregate(counted, from_first))
+    if policy.corrected and to_last is not None:
+        events = events.where(_on_aggregate(counted, to_last))
     if policy.corrected:
         absorbed = F.col("has_merge")
     else:
@@ -245,14 +261,14 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
         # rollup and stop Spark from reusing that rollup's shuffle here.
         merged_days = (
             events.where("has_merge")
-            .select(F.when(F.col("has_merge"), F.col("day")).alias("day"))
+            .select(*[F.when(F.col("has_merge"), F.col(c)).alias(c) for c in ("day", *span.keys)])
             .distinct()
             .withColumn("date_merged", F.lit(True))
         )
-        if period.bounded and _span_days(period) <= MAX_BROADCAST_DAYS:
-            # Merged days lie within start .. end + 2: at most span + 2 rows.
+        if span.days is not None and span.days <= MAX_BROADCAST_DAYS:
+            # Merged days lie within start .. end + 2: at most two rows more than days.
             merged_days = F.broadcast(merged_days)
-        events = events.join(merged_days, "day", "left")
+        events = events.join(merged_days, ["day", *span.keys], "left")
         absorbed = F.coalesce(F.col("date_merged"), F.lit(False))
 
     ret_credit = _return_credit("ret", policy)
@@ -282,7 +298,9 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
         rows_if(once & F.col("has_departure") & ~absorbed, F.array(dep_struct)),
         rows_if(F.col("has_return") & ~absorbed, F.array_repeat(ret_struct, n)),
     )
-    exploded = _in_chunks(events).select("employee_id", "day", F.explode(rows).alias("r"))
+    exploded = _in_chunks(events).select(
+        "employee_id", "day", *span.keys, F.explode(rows).alias("r")
+    )
     return exploded.select(
         "employee_id",
         date_to_jalali(F.col("day")).alias("ledger_date"),
@@ -291,8 +309,5 @@ def mission_ledger(events: DataFrame, period: Period, policy: Policy = DEFAULT)
         "r.credit",
         distance_band(F.col("r.max_distance"), policy).alias("band"),
         "day",
+        *span.keys,
     )
-
-
-def _span_days(period: Period) -> int:
-    return (to_gregorian(period.end) - to_gregorian(period.start)).days + 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.functions.jalali import jalali_to_date, shift, to_gregorian
+from roadledger.functions.jalali import jalali_to_date, shift
 from roadledger.policy import DEFAULT, Period, Policy
 
 LEG_COLUMNS = [
@@ -49,19 +49,6 @@ def padded_text_prefilter(text: Column, period: Period) -> Column:
     return cond
 
 
-def padded_day_filter(day: Column, period: Period) -> Column:
-    """Day within start - 1 .. end + 1, so edge days can still earn bonuses.
-
-    Bounds are folded into date literals, so the predicate is a plain range on a column.
-    """
-    cond = day.isNotNull()
-    if period.start is not None:
-        cond = cond & (day >= F.date_sub(F.lit(to_gregorian(period.start)), 1))
-    if period.end is not None:
-        cond = cond & (day <= F.date_add(F.lit(to_gregorian(period.end)), 1))
-    return cond
-
-
 def employee_filter(employee: Column, employee_id: int) -> Column:
     """``-1`` selects every employee."""
     return F.lit(True) if employee_id == -1 else (employee == F.lit(employee_id))
@@ -74,8 +61,10 @@ def classified_legs(
     period: Period,
     employee_id: int = -1,
     policy: Policy = DEFAULT,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Every qualifying leg, with ``bad_clock_reason`` set when its clock text has no colon."""
+    """Every qualifying leg, with ``bad_clock_reason`` set when its clock text has no colon, and
+    with the columns ``carry`` of its route."""
     forms = (
         work_forms.select(
             "form_id", "employee_id", "form_date", "begin_time", "end_time", "cost_code",
@@ -92,7 +81,7 @@ def classified_legs(
         .where(F.col("day").isNotNull())
     )
     good_routes = routes.where(F.col("distance") >= policy.min_distance).select(
-        "from_post", "to_post", "distance"
+        "from_post", "to_post", "distance", *carry
     )
     # Post names for both ends. As the report has always done, the origin label carries the
     # destination's name and vice versa; corrected mode names each end itself.
@@ -133,6 +122,7 @@ def classified_legs(
         reason.alias("bad_clock_reason"),
         F.col("begin_time"),
         F.col("end_time"),
+        *carry,
     )
 
 
@@ -144,15 +134,17 @@ def trip_legs(
     employee_id: int = -1,
     policy: Policy = DEFAULT,
     keep_day: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Qualifying legs of the padded period; legs with an unreadable clock are left out.
 
-    One row per leg: a repeated form row or a route stored twice gives repeated legs.
+    One row per leg: a repeated form row or a route stored twice gives repeated legs. ``carry``
+    names further columns of the routes to keep.
     """
-    legs = classified_legs(work_forms, routes, posts, period, employee_id, policy).where(
+    legs = classified_legs(work_forms, routes, posts, period, employee_id, policy, carry).where(
         F.col("bad_clock_reason").isNull()
     )
-    return legs.select(*LEG_COLUMNS, *(["day"] if keep_day else []))
+    return legs.select(*LEG_COLUMNS, *(["day"] if keep_day else []), *carry)
 
 
 def leg_quarantine(

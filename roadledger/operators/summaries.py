@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadledger.functions.jalali import date_to_jalali, jalali_month, to_gregorian
+from roadledger.functions.jalali import date_to_jalali, jalali_month, jalali_to_date, to_gregorian
 from roadledger.operators.report import rate_for_code
 from roadledger.policy import DEFAULT, Period, Policy
 
@@ -177,6 +177,21 @@ def company_month_summary(
     )
 
 
+def unit_month_summary(allowance: DataFrame, profiles: DataFrame, units: DataFrame) -> DataFrame:
+    """Allowances per unit and month. An employee counts in the least unit of its profiles; those
+    without any form a group of their own."""
+    unit = profiles.groupBy("employee_id").agg(F.min("unit_id").alias("unit_id"))
+    agg = allowance.join(unit, "employee_id", "left").groupBy("unit_id", "jalali_month").agg(
+        F.countDistinct("employee_id").alias("n_employees"),
+        F.sum("days").cast(SUM).alias("days"),
+        F.sum("amount").cast(AMOUNT).alias("amount"),
+    )
+    titles = units.select("unit_id", F.col("title").alias("unit_title"))
+    return agg.join(titles, "unit_id", "left").select(
+        "unit_id", "unit_title", "jalali_month", "n_employees", "days", "amount"
+    )
+
+
 def band_month_distribution(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(_month("ledger_date"), "band", "kind").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -262,6 +277,19 @@ def mission_trip_spans(ledger: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def longest_spans(spans: DataFrame) -> DataFrame:
+    """The longest span that each employee began in each Jalali year; of equals, the earliest."""
+    year = F.substring("first_date", 1, 4).cast("int").alias("jalali_year")
+    # Valid dates sort as texts; the day number turns "earliest" into "greatest".
+    before = -F.unix_date(jalali_to_date(F.col("first_date")))
+    best = F.max_by(
+        F.struct("first_date", "last_date", "n_days", "credit"), F.struct("n_days", before)
+    )
+    return spans.groupBy("employee_id", year).agg(best.alias("best")).select(
+        "employee_id", "jalali_year", "best.*"
+    )
+
+
 def manual_month_totals(missions: DataFrame) -> DataFrame:
     """Approved hand-entered mission time and cost per employee and pay month."""
     return (
@@ -307,6 +335,24 @@ def route_usage_top(legs: DataFrame, top: int = 20) -> DataFrame:
     return ranked.select("rank", "from_post", "to_post", "distance", "n_legs", "n_employees")
 
 
+def route_day_load(legs: DataFrame) -> DataFrame:
+    """Legs of each route on each day, as a share of the day's legs and of all legs.
+
+    Legs are counted once per route and day; the totals are sums of these counts.
+    """
+    load = legs.groupBy("from_post", "to_post", "work_date").agg(F.count(F.lit(1)).alias("n_legs"))
+    per_day = load.groupBy("work_date").agg(F.sum("n_legs").alias("day_legs"))
+    per_route = load.groupBy("from_post", "to_post").agg(F.sum("n_legs").alias("route_legs"))
+    total = per_route.agg(F.sum("route_legs").alias("all_legs"))
+    usual = per_route.crossJoin(F.broadcast(total)).select(  # the total is a single row
+        "from_post", "to_post", (F.col("route_legs") / F.col("all_legs")).alias("usual_share")
+    )
+    return load.join(per_day, "work_date").join(usual, ["from_post", "to_post"]).select(
+        "from_post", "to_post", "work_date", "n_legs",
+        (F.col("n_legs") / F.col("day_legs")).alias("day_share"), "usual_share",
+    )
+
+
 def post_month_traffic(legs: DataFrame, posts: DataFrame) -> DataFrame:
     month = jalali_month(F.col("work_date"))
     ends = legs.select(

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from roadledger.operators import bonuses, days, legs
+from roadledger.operators.spans import EachMonth, OnePeriod
 from roadledger.policy import DEFAULT, Period, Policy
 from roadledger.sources.tables import Tables
 
@@ -38,11 +39,12 @@ def ledger_chain(
 ) -> LedgerChain:
     trip = legs.trip_legs(work_forms, routes, posts, period, employee_id, policy, keep_day=True)
     daily = days.mission_days(trip, policy)
-    events = bonuses.day_events(daily, arrivals, period, policy)
+    span = OnePeriod(period)
+    events = bonuses.day_events(daily, arrivals, span, policy)
     returns = bonuses.return_bonus(events, policy)
     departures = bonuses.departure_bonus(events, policy)
     merged = bonuses.merged_bonus(events, policy)
-    ledger = bonuses.mission_ledger(events, period, policy)
+    ledger = bonuses.mission_ledger(events, span, policy)
     return LedgerChain(trip, daily, events, departures, returns, merged, ledger)
 
 
@@ -53,3 +55,26 @@ def chain_from_tables(
         tables.work_forms, tables.routes, tables.posts, tables.arrivals, period, employee_id,
         policy,
     )
+
+
+def monthly_ledgers(
+    tables: Tables, months: EachMonth, policies: list[Policy]
+) -> list[DataFrame]:
+    """For each policy, the ledgers of all ``months``, each month its own period, in one table
+    with the month in ``run_month``.
+
+    The forms are read and rolled up to days once, since which days an employee travelled does not
+    depend on the period. Policies must agree on the distances and on ``with_itinerary``; the leg
+    labels are those of the first one.
+    """
+    legs_of_all = legs.trip_legs(
+        tables.work_forms, tables.routes, tables.posts, months.period, policy=policies[0],
+        keep_day=True,
+    )
+    daily = days.mission_days(legs_of_all, policies[0])
+    return [
+        bonuses.mission_ledger(
+            bonuses.day_events(daily, tables.arrivals, months, policy), months, policy
+        )
+        for policy in policies
+    ]

@@ -1,7 +1,7 @@
 """Runnable jobs: each takes ``(spark, tables_dir)`` and returns a lazy DataFrame.
 
 ``tables_dir`` holds one ``<table>.parquet`` per input table. Jobs that take a report period
-default to :data:`HISTORY`, the whole span the data covers, and every employee and company;
+default to :func:`history`, the whole years the forms cover, and every employee and company;
 the ``*_for`` builders accept any period, employee, company and policy.
 """
 
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.clock import has_colon, report_hhmm
-from roadledger.functions.jalali import jalali_to_date, month_bounds, to_jalali
+from roadledger.functions.jalali import jalali_to_date, month_bounds, shift, to_gregorian, to_jalali
 from roadledger.operators import (
-    approval, audits, bonuses, days, graph, legs, provinces, report, sketches, summaries,
+    approval, audits, bonuses, days, graph, legs, payroll, provinces, rates, recovery, report,
+    sketches, summaries,
 )
-from roadledger.plans.chain import chain_from_tables, ledger_chain
+from roadledger.operators.spans import EachMonth
+from roadledger.plans.chain import chain_from_tables, ledger_chain, monthly_ledgers
 from roadledger.policy import (
     CORRECTED, CORRECTED_COUNTS, DEFAULT, DEFAULT_COUNTS, EVERY_DAY, Period, Policy,
 )
@@ -25,10 +27,8 @@ from roadledger.session import job_folder
 from roadledger.sources import ingest
 from roadledger.sources.tables import Tables
 
-# Work and mission start dates of the data fall in these two Jalali years.
-HISTORY = Period("1402/01/01", "1403/12/30")
-# The history is closed the day after its last day (UTC).
-HISTORY_CLOSING = "2025-03-21 00:00:00+00:00"
+# The period of tables without any valid date: a day before all of them.
+NO_DAYS = Period("0001/01/02", "0001/01/02")
 LATE_FORM_DAYS = 30
 # Columns of the selected report: name in the 37-column layout, name and type here.
 SELECTION_COLUMNS = [
@@ -45,6 +45,32 @@ SELECTION_COLUMNS = [
 LATE_ARRIVAL_DAYS = 7
 
 
+# --- periods ---------------------------------------------------------------------------
+
+
+def form_days(forms: DataFrame) -> tuple[str, str] | None:
+    """The earliest and latest valid form date as Jalali texts; None without one."""
+    day = jalali_to_date(F.col("form_date"))
+    first, last = forms.agg(F.min(day), F.max(day)).first()
+    return (to_jalali(first), to_jalali(last)) if first else None
+
+
+def months_of(days: tuple[str, str] | None) -> list[str]:
+    """Every month from that of the first to that of the last day."""
+    if days is None:
+        return []
+    numbers = [12 * int(day[:4]) + int(day[5:7]) - 1 for day in days]
+    return [f"{n // 12:04d}/{n % 12 + 1:02d}" for n in range(numbers[0], numbers[1] + 1)]
+
+
+def history(tables: Tables) -> Period:
+    """The whole Jalali years from the earliest to the latest valid form date."""
+    days = form_days(tables.work_forms)
+    if days is None:
+        return NO_DAYS
+    return Period(f"{days[0][:4]}/01/01", month_bounds(f"{days[1][:4]}/12")[1])
+
+
 # --- legs and days -------------------------------------------------------------------
 
 
@@ -56,9 +82,14 @@ def trip_legs_for(
     )
 
 
+def _with_history(spark: SparkSession, tables_dir: str) -> tuple[Tables, Period]:
+    t = Tables(spark, tables_dir)
+    return t, history(t)
+
+
 def trip_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Qualifying legs of the whole history, every employee."""
-    return trip_legs_for(Tables(spark, tables_dir), HISTORY)
+    return trip_legs_for(*_with_history(spark, tables_dir))
 
 
 def trip_leg_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +126,7 @@ def mission_days_for(
 
 def mission_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One credited row per employee and travel day over the whole history."""
-    return mission_days_for(Tables(spark, tables_dir), HISTORY)
+    return mission_days_for(*_with_history(spark, tables_dir))
 
 
 # --- bonuses and ledger --------------------------------------------------------------
@@ -103,19 +134,19 @@ def mission_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def return_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return-day credits of the whole history, duplicate arrivals repeated."""
-    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY)
+    chain = chain_from_tables(*_with_history(spark, tables_dir))
     return chain.returns.select(*bonuses.BONUS_COLUMNS)
 
 
 def departure_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-day departure credits of the whole history."""
-    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY)
+    chain = chain_from_tables(*_with_history(spark, tables_dir))
     return chain.departures.select(*bonuses.BONUS_COLUMNS)
 
 
 def merged_bonus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Departure and return credits on one employee-day combined into a capped row."""
-    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY)
+    chain = chain_from_tables(*_with_history(spark, tables_dir))
     return chain.merged.select(*bonuses.MERGED_COLUMNS)
 
 
@@ -128,12 +159,12 @@ def ledger_for(
 
 def mission_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited employee-days of the whole history as the report has always computed them."""
-    return ledger_for(Tables(spark, tables_dir), HISTORY).select(*bonuses.LEDGER_COLUMNS)
+    return ledger_for(*_with_history(spark, tables_dir)).select(*bonuses.LEDGER_COLUMNS)
 
 
 def mission_ledger_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited employee-days of the whole history with the report's defects fixed."""
-    ledger = ledger_for(Tables(spark, tables_dir), HISTORY, policy=CORRECTED)
+    ledger = ledger_for(*_with_history(spark, tables_dir), policy=CORRECTED)
     return ledger.select(*bonuses.LEDGER_COLUMNS)
 
 
@@ -148,20 +179,20 @@ def province_days_for(tables: Tables, period: Period, policy: Policy = DEFAULT)
 
 def province_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee-days of the whole history touching the watched provinces."""
-    return province_days_for(Tables(spark, tables_dir), HISTORY)
+    return province_days_for(*_with_history(spark, tables_dir))
 
 
 def day_province_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The province label(s) each credited employee-day of the history carries."""
-    t = Tables(spark, tables_dir)
-    ledger = ledger_for(t, HISTORY, policy=DEFAULT_COUNTS)
-    return provinces.day_province_labels(ledger, province_days_for(t, HISTORY))
+    t, period = _with_history(spark, tables_dir)
+    ledger = ledger_for(t, period, policy=DEFAULT_COUNTS)
+    return provinces.day_province_labels(ledger, province_days_for(t, period))
 
 
 def province_day_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Province days of the history with the posts of their highest-numbered form."""
-    t = Tables(spark, tables_dir)
-    return provinces.province_day_posts(province_days_for(t, HISTORY), t.work_forms, HISTORY)
+    t, period = _with_history(spark, tables_dir)
+    return provinces.province_day_posts(province_days_for(t, period), t.work_forms, period)
 
 
 def post_province_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,37 +245,32 @@ def mission_report_for(
 
 def derived_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited days of the history as report rows."""
-    return derived_report_for(Tables(spark, tables_dir), HISTORY)
+    return derived_report_for(*_with_history(spark, tables_dir))
 
 
 def manual_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hand-entered missions of the history with labels, unit, company and rate."""
-    manual = manual_missions_for(Tables(spark, tables_dir), HISTORY)
+    manual = manual_missions_for(*_with_history(spark, tables_dir))
     return manual.select(*report.MANUAL_COLUMNS)
 
 
 def mission_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report over the whole history, every employee and company."""
-    return mission_report_for(Tables(spark, tables_dir), HISTORY)
+    return mission_report_for(*_with_history(spark, tables_dir))
 
 
 def mission_report_corrected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship report over the whole history with the report's defects fixed."""
-    return mission_report_for(Tables(spark, tables_dir), HISTORY, policy=CORRECTED)
-
-
-def latest_month(forms: DataFrame) -> Period | None:
-    """The Jalali month of the latest valid form date; None without one."""
-    latest = forms.agg(F.max(jalali_to_date(F.col("form_date")))).first()[0]
-    return Period(*month_bounds(to_jalali(latest)[:7])) if latest else None
+    return mission_report_for(*_with_history(spark, tables_dir), policy=CORRECTED)
 
 
 def mission_report_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report as its users ask for it: the latest month, and one company's hand-entered
     missions. :func:`mission_report_for` takes any other month, employee and company."""
     t = Tables(spark, tables_dir)
-    period = latest_month(t.work_forms)
-    found = mission_report_for(t, period or HISTORY, company_id=DEFAULT.default_company)
+    months = months_of(form_days(t.work_forms))
+    period = Period(*month_bounds(months[-1])) if months else NO_DAYS
+    found = mission_report_for(t, period, company_id=DEFAULT.default_company)
     return found.select(*[F.col(c).cast(kind).alias(name) for c, name, kind in SELECTION_COLUMNS])
 
 
@@ -364,20 +390,21 @@ def arrival_late_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _corrected_ledger(spark: SparkSession, tables_dir: str) -> tuple[Tables, DataFrame]:
-    t = Tables(spark, tables_dir)
-    return t, ledger_for(t, HISTORY, policy=CORRECTED_COUNTS)
+    t, period = _with_history(spark, tables_dir)
+    return t, ledger_for(t, period, policy=CORRECTED_COUNTS)
 
 
 def cross_employee_bonus_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bonuses the report drops because someone else merged bonuses that date."""
-    chain = chain_from_tables(Tables(spark, tables_dir), HISTORY, policy=DEFAULT_COUNTS)
-    return summaries.cross_employee_bonus_loss(chain.departures, chain.returns, chain.merged, HISTORY)
+    t, period = _with_history(spark, tables_dir)
+    chain = chain_from_tables(t, period, policy=DEFAULT_COUNTS)
+    return summaries.cross_employee_bonus_loss(chain.departures, chain.returns, chain.merged, period)
 
 
 def period_edge_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited rows the report dates after the period end."""
-    ledger = ledger_for(Tables(spark, tables_dir), HISTORY, policy=DEFAULT_COUNTS)
-    return summaries.period_edge_overlap(ledger, HISTORY)
+    t, period = _with_history(spark, tables_dir)
+    return summaries.period_edge_overlap(ledger_for(t, period, policy=DEFAULT_COUNTS), period)
 
 
 def double_credit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,8 +465,9 @@ def band_month_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def province_month_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credited days per destination-province label and month."""
-    t, ledger = _corrected_ledger(spark, tables_dir)
-    labels = provinces.one_label_per_day(province_days_for(t, HISTORY))
+    t, period = _with_history(spark, tables_dir)
+    ledger = ledger_for(t, period, policy=CORRECTED_COUNTS)
+    labels = provinces.one_label_per_day(province_days_for(t, period))
     return summaries.province_month_days(ledger, labels)
 
 
@@ -456,12 +484,12 @@ def mission_trip_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_period_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employee-days of the history whose credit changes once records entered after the
-    closing time are included."""
-    t = Tables(spark, tables_dir)
-    closing = F.lit(HISTORY_CLOSING).cast("timestamp")
-    before = chain_from_tables_filtered(t, closing, HISTORY)
-    after = ledger_for(t, HISTORY, policy=CORRECTED_COUNTS)
+    """Employee-days of the history whose credit changes once records entered after its last day
+    (UTC) are included."""
+    t, period = _with_history(spark, tables_dir)
+    closing = F.lit(f"{to_gregorian(shift(period.end, 1))} 00:00:00+00:00").cast("timestamp")
+    before = chain_from_tables_filtered(t, closing, period)
+    after = ledger_for(t, period, policy=CORRECTED_COUNTS)
     return summaries.closed_period_restatement(before, after)
 
 
@@ -503,6 +531,69 @@ def employee_travel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.employee_travel_profile(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
 
 
+def employee_travel_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The longest run of credited days that each employee began in each Jalali year."""
+    _, ledger = _corrected_ledger(spark, tables_dir)
+    return summaries.longest_spans(summaries.mission_trip_spans(ledger))
+
+
+def post_pair_daily_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs per route and day, and the route's share of that day's legs beside its usual share."""
+    return summaries.route_day_load(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+
+
+# --- rates and pay ---------------------------------------------------------------------
+
+
+def rate_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each employee's daily rates were in force."""
+    return rates.rate_periods(Tables(spark, tables_dir).rates)
+
+
+def pay_items_for(tables: Tables, period: Period) -> DataFrame:
+    """Everything that the pay sheet of ``period`` pays for, with its price."""
+    claimed = ingest.clean_missions(tables.missions).where(
+        F.col("start_date").between(period.start, period.end)
+    )
+    ledger = ledger_for(tables, period, policy=CORRECTED_COUNTS)
+    return payroll.pay_items(ledger, claimed, tables.employees, tables.rates)
+
+
+def correction_backpay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the historical crediting rules, run month by month, over- or underpaid."""
+    t = Tables(spark, tables_dir)
+    months = months_of(form_days(t.work_forms)) or [NO_DAYS.start[:7]]
+    paid, due = monthly_ledgers(
+        t, EachMonth(months[0], months[-1]), [DEFAULT_COUNTS, CORRECTED_COUNTS]
+    )
+    return payroll.backpay(paid, due, t.rates)
+
+
+def rate_change_impact(
+    spark: SparkSession, tables_dir: str, closing_date: str | None = None
+) -> DataFrame:
+    """Credited days whose rate differs from the one in force when the history was closed (on its
+    last day, unless ``closing_date`` names another)."""
+    t, period = _with_history(spark, tables_dir)
+    ledger = ledger_for(t, period, policy=CORRECTED_COUNTS)
+    return payroll.rate_changes(ledger, t.rates, F.lit(to_gregorian(closing_date or period.end)))
+
+
+def unit_month_allowance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Travellers, days and allowance per organisational unit and month."""
+    t, ledger = _corrected_ledger(spark, tables_dir)
+    allowance = summaries.employee_month_allowance(ledger, t.profiles)
+    return summaries.unit_month_summary(allowance, t.profiles, t.units)
+
+
+def unrouted_day_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee-days that would earn another credit or band if forms without a stored route counted
+    at the shortest known road distance."""
+    t, period = _with_history(spark, tables_dir)
+    found = graph.route_shortest_distance(spark, t.routes, t.work_forms)
+    return recovery.recovered_days(t.work_forms, t.routes, t.posts, t.arrivals, found, period)
+
+
 # --- route graph, sketches, model ----------------------------------------------------
 
 

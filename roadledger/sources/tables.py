@@ -45,6 +45,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("employee_id", L), ("unit_id", L), ("company_id", L),
         ("rate1", L), ("rate2", L), ("rate3", L), ("rate4", L),
     ),
+    "rates": _schema(
+        ("rate_id", L), ("employee_id", L), ("valid_from", S),
+        ("rate1", L), ("rate2", L), ("rate3", L), ("rate4", L),
+    ),
     "user_accounts": _schema(("user_id", L), ("employee_id", L)),
     "posts": _schema(("post_id", L), ("name", S)),
     "post_provinces": _schema(("post_id", L), ("province_id", L), ("province_name", S)),

@@ -119,4 +119,10 @@ ledger AS (
            l.day
     FROM ledger_days l JOIN cal c ON c.day = l.day
     WHERE l.day >= $start_day AND (NOT $corrected OR l.day <= $end_day)
+),
+rate_spans AS (
+    SELECT r.*, c.day AS first_day, lead(c.day) OVER (PARTITION BY r.employee_id ORDER BY c.day) - 1 AS last_day
+    FROM (SELECT * FROM rates
+          QUALIFY row_number() OVER (PARTITION BY employee_id, valid_from ORDER BY rate_id DESC) = 1) r
+    JOIN cal c ON c.jtext = r.valid_from
 )

@@ -23,7 +23,7 @@ def _folder(spark, name):
 
 def test_backfill_resumes_and_matches_monthly_ledgers(spark, small_dir):
     t = Tables(spark, small_dir)
-    months = exports.history_months(t.work_forms)
+    months = jobs.months_of(jobs.form_days(t.work_forms))
     assert months[0] <= "1402/02" and len(months) >= 20
     resumed = os.path.join(_folder(spark, "backfill"), "ledger")
     exports.backfill_ledger(spark, t, resumed, months=months[:3])
