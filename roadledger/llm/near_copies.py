@@ -7,10 +7,18 @@ documents that agree in the first ``DEPTH`` values. Two documents with similarit
 region in at least one of the 32 trees except with odds of 5 in a million, and 0.8 with 5 in a
 hundred million.
 
-A region may hold thousands of documents, so its pairs are never listed. In a first pass each
-document is compared with one neighbour only, the pivot of its deepest region that is not dense.
-Most groups are whole after that. The second pass looks at documents that share a region but not
-yet a group, and compares all whose signatures leave a chance of a link, likely ones first.
+In a first pass each document is compared with one neighbour only, the pivot of its deepest region
+that is not dense. Most groups are whole after that. The second pass looks at documents that share
+a region but not yet a group. In small regions, all pairs that their signatures leave a chance of a
+link are compared.
+
+A dense region may hold thousands of documents, so its pairs are never listed. Its largest group
+gives a core: the shingles that most of some members have. Two sets are linked exactly if seven
+times their difference is at most the sum of their sizes, and two documents that differ from the
+core in other shingles differ from each other in all of these. So the document nearest to the core
+is linked with every document that any link of this kind reaches. What is left are links between
+documents with many of their differences from the core in common, and these meet at the rarest
+of them.
 """
 
 from __future__ import annotations
@@ -19,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import ship_package, slices, stored
@@ -38,11 +46,8 @@ SIGNATURE = TREES * DEPTH
 # One bit of each signature value is kept to rule out pairs. At similarity 0.75 an eighth of the
 # bits differ; more than this many of 128 do with odds of about one in a hundred million.
 MOST_DIFFERENT_BITS = 38
-# Pairs that share a region without being in one group are all compared once there are at most
-# this many, or once comparing likely ones first no longer takes this share of them away.
-FEW_PAIRS = 50_000
-LEAST_PROGRESS = 0.7
-LIKELY_PAIRS = 3
+# A core consists of the shingles that most of so many members have. Any core gives the same links.
+CORE_MEMBERS = 31
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -134,11 +139,7 @@ def _sizes_fit(one: Column, other: Column) -> Column:
 
 def _bits_fit(one: str, other: str) -> Column:
     """Whether two signatures leave a chance of a link; ``one`` and ``other`` prefix the columns."""
-    return _different_bits(one, other) <= MOST_DIFFERENT_BITS
-
-
-def _different_bits(one: str, other: str) -> Column:
-    return (F.bit_count(F.col(f"{one}bits_a").bitwiseXOR(F.col(f"{other}bits_a")))
+    return MOST_DIFFERENT_BITS >= (F.bit_count(F.col(f"{one}bits_a").bitwiseXOR(F.col(f"{other}bits_a")))
             + F.bit_count(F.col(f"{one}bits_b").bitwiseXOR(F.col(f"{other}bits_b"))))
 
 
@@ -157,38 +158,109 @@ def _open_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     return known.join(mixed, "level_0", "left_semi")
 
 
-def _open_pairs(open_members: DataFrame) -> float:
-    """How many pairs of different components share a region, counted once for each region."""
-    sizes = open_members.groupBy("level_0", "component").agg(F.count(F.lit(1.0)).alias("n"))
-    n = F.col("n").cast("double")
-    return (
-        sizes.groupBy("level_0").agg(((F.sum(n) * F.sum(n) - F.sum(n * n)) / 2).alias("pairs"))
-        .agg(F.coalesce(F.sum("pairs"), F.lit(0.0))).first()[0]
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each text, with its ``crowd``."""
+    for batch in batches:
+        for part in slices(batch):
+            sets = shingle_sets(part.column("text"))
+            crowds = part.column("crowd").take(pa.array(np.repeat(np.arange(len(sets)), [*map(len, sets)])))
+            yield pa.RecordBatch.from_arrays(
+                [crowds, pa.array(np.concatenate(sets).view(np.int64))], ["crowd", "shingle"]
+            )
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that only the text or only the core has."""
+    for batch in batches:
+        for part in slices(batch):
+            cores = part.column("core")
+            apart = [
+                np.setxor1d(own.view(np.int64), cores[i].values.to_numpy())
+                for i, own in enumerate(shingle_sets(part.column("text")))
+            ]
+            bounds = np.cumsum([0, *map(len, apart)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("crowd", "doc_id", "component", "n_shingles")),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(apart)))],
+                ["crowd", "doc_id", "component", "n_shingles", "apart"],
+            )
+
+
+def _crowds(dense: DataFrame) -> DataFrame:
+    """The members of dense regions, all regions with the same largest component taken together."""
+    largest = (
+        dense.groupBy("level_0", "component").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("level_0").agg(F.max_by("component", F.struct("n", "component")).alias("crowd"))
     )
+    return dense.join(largest, "level_0").select("crowd", "doc_id", "component", "n_shingles").distinct()
 
 
-def _likely_pairs(open_members: DataFrame, turn: int) -> DataFrame:
-    """Each document with the most similar ones of up to 32 pivots, one for each of its regions.
+def _dense_links(dense: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (src, dst) that join all documents of dense regions which any links join.
 
-    A region's pivot is a member of its largest component there, another one each turn.
+    With d the number of shingles in which a document differs from the core, and its ``excess`` 7 * d
+    less its size, two documents with s differences in common are linked exactly if 14 * s is at
+    least the sum of their excesses.
     """
-    member = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "n_shingles", "bits_a", "bits_b")
-    pivots = (
-        open_members.groupBy("level_0", "component")
-        .agg(F.struct(F.count(F.lit(1)), "component", F.min(member).alias("pivot")).alias("largest"))
-        .groupBy("level_0").agg(F.max("largest").alias("largest"))
-        .select("level_0", F.col("largest.component").alias("other_component"), "largest.pivot")
+    crowds = stored(_crowds(dense), "crowds")
+    place = F.row_number().over(Window.partitionBy("crowd").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = crowds.filter("component = crowd").withColumn("place", place)
+    chosen = chosen.filter(F.col("place") <= CORE_MEMBERS).select("crowd", "doc_id")
+    most = chosen.groupBy("crowd").agg((F.count(F.lit(1)) / 2).alias("half"))
+    cores = (
+        chosen.join(texts, "doc_id").select("crowd", "text")
+        .mapInArrow(_shingle_rows, "crowd long, shingle long")
+        .groupBy("crowd", "shingle").agg(F.count(F.lit(1)).alias("n"))
+        .join(most, "crowd").filter("n > half")
+        .groupBy("crowd").agg(F.collect_list("shingle").alias("core"))
     )
-    likely = F.struct(_different_bits("", "pivot.").alias("bits"), F.col("pivot.doc_id").alias("other"))
-    return (
-        open_members.join(pivots, "level_0")
-        .filter((F.col("component") != F.col("other_component")) & _bits_fit("", "pivot.")
-                & _sizes_fit(F.col("n_shingles"), F.col("pivot.n_shingles")))
-        .groupBy("doc_id").agg(F.array_sort(F.collect_set(likely)).alias("likely"))
-        .select("doc_id", F.explode(F.slice("likely", 1, LIKELY_PAIRS)).alias("likely"))
-        .select(F.least("doc_id", "likely.other").alias("src"),
-                F.greatest("doc_id", "likely.other").alias("dst")).distinct()
+    no_core = F.array().cast("array<long>")
+    apart = (
+        crowds.join(texts, "doc_id").join(cores, "crowd", "left")
+        .withColumn("core", F.coalesce("core", no_core))
+        .mapInArrow(_differences, "crowd long, doc_id long, component long, n_shingles long, "
+                                  "apart array<long>")
+        .withColumn("excess", 7 * F.size("apart") - F.col("n_shingles"))
     )
+    apart = stored(apart, "differences")
+    nearest = apart.groupBy("crowd").agg(
+        F.min("excess").alias("least"), F.min_by("doc_id", F.struct("excess", "doc_id")).alias("middle")
+    )
+    apart = apart.join(nearest, "crowd").withColumn("far", F.col("excess") + F.col("least") > 0)
+    sure = apart.filter("NOT far AND doc_id != middle").select(
+        F.least("doc_id", "middle").alias("src"), F.greatest("doc_id", "middle").alias("dst")
+    )
+
+    # A pair that is left has a far document in it. So many differences it must share at least:
+    partner = F.when(F.col("far"), F.col("least")).otherwise(1 - F.col("least"))
+    needed = F.ceil((F.col("excess") + partner) / 14).cast("int")
+    single = apart.select("crowd", "doc_id", "component", "excess", "far", needed.alias("needed"),
+                          F.explode("apart").alias("shingle"))
+    common = single.groupBy("crowd", "shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.max("far").alias("any_far")
+    ).filter("n > 1 AND any_far").drop("any_far")
+    key = ["crowd", "doc_id", "component", "excess", "far", "needed"]
+    ordered = (
+        single.join(common, ["crowd", "shingle"]).groupBy(*key)
+        .agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+        .filter(F.size("common") >= F.col("needed"))
+    )
+    # Sorted from the rarest on, two documents that share as many meet before the last ``needed``.
+    first = F.slice("common", F.lit(1), F.size("common") - F.col("needed") + 1)
+    meeting = stored(
+        ordered.select(*key, F.size("common").alias("size"), F.posexplode(first).alias("at", "one"))
+        .select("crowd", "doc_id", "component", "excess", "far", F.col("one.shingle").alias("shingle"),
+                (F.col("size") - F.col("at")).alias("left")), "meeting-points"
+    )
+    a, b = meeting.filter("far").alias("a"), meeting.alias("b")
+    pairs = a.join(
+        b,
+        (F.col("a.crowd") == F.col("b.crowd")) & (F.col("a.shingle") == F.col("b.shingle"))
+        & (F.col("a.component") != F.col("b.component"))
+        & (14 * F.least("a.left", "b.left") >= F.col("a.excess") + F.col("b.excess")),
+    ).select(F.least("a.doc_id", "b.doc_id").alias("src"),
+             F.greatest("a.doc_id", "b.doc_id").alias("dst")).distinct()
+    return sure.unionByName(_linked(pairs, texts))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -269,29 +341,20 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     links = stored(_linked(nearest, texts), "first-links")
     groups = linked_groups(links)
 
-    # Second pass: documents that met in a region but are not in one group yet. In a large group
-    # they are first compared with members of the region's largest component, the likeliest
-    # ones first, as long as that leaves many fewer pairs open.
-    compared, turn, before = nearest, 0, None
-    while True:
-        open_members = stored(_open_members(members, groups), "open-members")
-        pairs = _open_pairs(open_members)
-        if pairs <= FEW_PAIRS or before is not None and pairs > before * LEAST_PROGRESS:
-            break
-        tried = stored(_likely_pairs(open_members, turn).join(compared, ["src", "dst"], "left_anti"),
-                       "likely-pairs")
-        groups = _merged(groups, stored(_linked(tried, texts), "likely-links"))
-        compared, turn, before = compared.unionByName(tried), turn + 1, pairs
-
-    a, b = open_members.alias("a"), open_members.alias("b")
+    # Second pass: documents that met in a region but are not in one group yet.
+    open_members = stored(_open_members(members, groups), "open-members")
+    dense = open_members.groupBy("level_0").count().filter(F.col("count") > DENSE_REGION)
+    few = open_members.join(dense, "level_0", "left_anti")
+    a, b = few.alias("a"), few.alias("b")
     others = a.join(
         b,
         (F.col("a.level_0") == F.col("b.level_0")) & (F.col("a.doc_id") < F.col("b.doc_id"))
         & (F.col("a.component") != F.col("b.component")) & _bits_fit("a.", "b.")
         & _sizes_fit(F.col("a.n_shingles"), F.col("b.n_shingles")),
     ).select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
-    others = others.join(compared, ["src", "dst"], "left_anti")
-    groups = _merged(groups, stored(_linked(others, texts), "other-links"))
+    others = _linked(others.join(nearest, ["src", "dst"], "left_anti"), texts)
+    among_many = _dense_links(open_members.join(dense, "level_0", "left_semi"), texts)
+    groups = _merged(groups, stored(others.unionByName(among_many), "other-links"))
 
     first = same_set.filter("copies > 1").select("set_a", "set_b", "first_id")
     return (

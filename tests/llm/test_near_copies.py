@@ -35,9 +35,9 @@ def _expected(rows):
     return {(i, len(sets[i]), find(i), find(i) == i) for i in ids}
 
 
-@pytest.mark.parametrize("few_pairs", [0, 50_000])
-def test_against_all_pairs(spark, monkeypatch, few_pairs):
-    monkeypatch.setattr(near_copies, "FEW_PAIRS", few_pairs)
+@pytest.mark.parametrize("dense_region", [1, 20, 64])
+def test_against_all_pairs(spark, monkeypatch, dense_region):
+    monkeypatch.setattr(near_copies, "DENSE_REGION", dense_region)
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
     rows = []
@@ -56,6 +56,30 @@ def test_against_all_pairs(spark, monkeypatch, few_pairs):
     assert {tuple(r) for r in found} == _expected(rows) and len(found) == len(rows)
 
 
+def test_large_group_near_the_threshold(spark, monkeypatch):
+    """Many documents around one text: some too far from all others, some linked only with those
+    that share their changes."""
+    monkeypatch.setattr(near_copies, "DENSE_REGION", 10)
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    base = [word() for _ in range(150)]
+    versions = []
+    for _ in range(6):
+        own = list(base)
+        for at in rng.sample(range(150), 6):
+            own[at] = word()
+        versions.append(own)
+    rows = []
+    for i in range(400):
+        words = list(versions[i % 6] if i % 4 == 0 else base)
+        for at in rng.sample(range(150), rng.randrange(1, 8)):
+            words[at] = word()
+        rows.append((i, " ".join(words)))
+    found = {tuple(r) for r in near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == _expected(rows)
+    assert 10 < len({r[2] for r in found}) < 390
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "doc_id long, text string, component string")
     assert near_copy_groups(table).count() == 0
