@@ -8,6 +8,9 @@ in it with the smallest hash; consecutive spans mostly share an anchor, so a blo
 five of them. Equal spans have equal anchors wherever they stand. So one exchange by anchor
 brings all equal spans together, and a passage that runs over the border of two blocks is still
 checked span by span.
+
+A phrase that very many documents have would gather all spans around it in one task. Such anchors
+are found in a sample of documents; each of their spans is a block of its own, under its own hash.
 """
 
 from __future__ import annotations
@@ -20,13 +23,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.common import ship_package, slices, stored, text_bytes
-from roadledger.llm.words import run_hashes, word_hashes
+from roadledger.llm.words import mix, run_hashes, word_hashes
 
 SPAN_WORDS = 13
 ANCHOR_WORDS = 4
-# Bytes of a span's hash. All are kept: spans around a frequent phrase share their anchor, so only
-# their own hashes tell them apart.
-SPAN_BYTES = 8
+# Bytes that are kept of a span's hash. Only spans with the same anchor are compared by it, and
+# frequent anchors have none in common, so two of a million different ones are equal with odds of
+# about one in 100,000.
+SPAN_BYTES = 7
+# Anchors are frequent from so many documents on, as far as a sample of documents shows: the sample
+# is about so large, and an anchor must be in so many documents of it.
+FREQUENT_DOCUMENTS = 200_000
+SAMPLE_DOCUMENTS = 100_000
+LEAST_SAMPLED = 20
 _LAST_ID = (1 << 63) - 1
 
 
@@ -59,18 +68,38 @@ def anchored_blocks(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return text[heads], place[heads], np.diff(heads, append=len(text)), least[heads], spans
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spread(frequent: np.ndarray, text, place, counts, anchors, spans) -> tuple[np.ndarray, ...]:
+    """Make each span under one of the ``frequent`` anchors (sorted) a block of its own, whose anchor
+    is a hash of anchor and span."""
+    if not len(frequent) or not len(anchors):
+        return text, place, counts, anchors, spans
+    found = frequent[np.searchsorted(frequent, anchors).clip(max=len(frequent) - 1)] == anchors
+    sizes = np.where(found, counts, 1)
+    block = np.repeat(np.arange(len(counts)), sizes)
+    inside = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    first = (np.cumsum(counts) - counts)[block] + inside
+    own = mix(anchors[block] ^ mix(spans[first]))
+    return (text[block], place[block] + inside, np.where(found[block], 1, counts[block]),
+            np.where(found[block], own, anchors[block]), spans)
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], frequent: np.ndarray = np.zeros(0, np.uint64)
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy()
         done = 0
         for part in slices(batch):
             own = ids[done : done + part.num_rows]
             done += part.num_rows
-            text, place, counts, anchors, spans = anchored_blocks(*word_hashes(part.column("text")))
+            text, place, counts, anchors, spans = _spread(
+                frequent, *anchored_blocks(*word_hashes(part.column("text")))
+            )
             offsets = np.concatenate([[0], np.cumsum(counts)]) * SPAN_BYTES
+            kept = np.ascontiguousarray(spans.view(np.uint8).reshape(-1, 8)[:, -SPAN_BYTES:])
             hashes = pa.BinaryArray.from_buffers(
                 pa.binary(), len(text),
-                [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spans)],
+                [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(kept)],
             )
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchors.view(np.int64)), pa.array(own[text]),
@@ -79,6 +108,38 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def frequent_anchors(documents: DataFrame) -> np.ndarray:
+    """The sorted anchors of phrases that very many documents have, by a sample of documents.
+
+    At most so many anchors are returned as a text has, times ``SAMPLE_DOCUMENTS`` and divided by
+    ``LEAST_SAMPLED``. Any choice gives the same repeats; this one keeps tasks small.
+    """
+    total = documents.count()
+    if total < FREQUENT_DOCUMENTS:
+        return np.zeros(0, np.uint64)
+    share = min(1.0, SAMPLE_DOCUMENTS / total)
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                text, _, _, found, _ = anchored_blocks(*word_hashes(part.column("text")))
+                # Each text counts once.
+                order = np.lexsort((found, text))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(text[order]) != 0) | (found[order][1:] != found[order][:-1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[order][new].view(np.int64))], ["anchor"]
+                )
+
+    rows = (
+        documents.select("doc_id", "text").filter(chance <= share).mapInArrow(anchors, "anchor long")
+        .groupBy("anchor").count()
+        .filter(F.col("count") >= max(LEAST_SAMPLED, share * FREQUENT_DOCUMENTS)).select("anchor")
+    )
+    return np.sort(rows.toArrow().column("anchor").to_numpy().view(np.uint64))
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From blocks sorted by anchor and doc_id, the spans that a smaller doc_id has as well.
 
@@ -141,8 +202,9 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     """Runs of spans that start in a document with a smaller doc_id as well: doc_id, place (the
     first span's first word) and spans (how many consecutive ones)."""
     ship_package(documents.sparkSession)
+    frequent = frequent_anchors(documents)
     blocks = documents.select("doc_id", "text").mapInArrow(
-        _blocks, "anchor long, doc_id long, place int, spans binary"
+        lambda batches: _blocks(batches, frequent), "anchor long, doc_id long, place int, spans binary"
     )
     return (
         blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id")

@@ -6,12 +6,16 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from roadledger.llm import repeated_passages
 from roadledger.llm.repeated_passages import without_repeats
 
 
-def test_against_all_spans(spark):
+@pytest.mark.parametrize("frequent_from", [200_000, 5])
+def test_against_all_spans(spark, monkeypatch, frequent_from):
+    monkeypatch.setattr(repeated_passages, "FREQUENT_DOCUMENTS", frequent_from)
+    monkeypatch.setattr(repeated_passages, "LEAST_SAMPLED", 2)
     rng = random.Random(4)
     words = lambda n: [rng.choice("abcdefghijklmnop") + rng.choice("xyz") for _ in range(n)]
     shared = [words(n) for n in (13, 14, 60, 300)]
@@ -36,6 +40,7 @@ def test_against_all_spans(spark):
     rng.shuffle(rows)
     table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS place")
     assert {tuple(r) for r in without_repeats(table).collect()} == wanted
+    assert (len(repeated_passages.frequent_anchors(table)) > 0) == (frequent_from == 5)
     assert without_repeats(table.limit(0)).count() == 0
 
 
