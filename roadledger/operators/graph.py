@@ -41,15 +41,18 @@ def directed_edges(routes: DataFrame) -> DataFrame:
 
 
 def shortest_distances(
-    spark: SparkSession, edges: DataFrame, sources: DataFrame
+    spark: SparkSession, edges: DataFrame, targets: DataFrame
 ) -> DataFrame:
-    """(source, node, km, hops): least total weight from each source, fewest hops among
-    equally short paths. Bellman-Ford over DataFrames: a round extends every improved path
-    by one edge and keeps the lexicographic minimum of (km, hops) per (source, node);
-    weights are positive, so it stops after at most (nodes - 1) improving rounds."""
+    """(source, node, km, hops) for the pairs in ``targets`` (source, node) that are connected, and
+    for nodes on the way: least total weight, fewest hops among equally short paths.
+
+    Bellman-Ford over DataFrames: a round extends every improved path by one edge and keeps the
+    lexicographic minimum of (km, hops) per (source, node); weights are not negative, so it stops
+    after at most (nodes - 1) improving rounds. A path is given up once it is longer than the best
+    known ones from its source to all of that source's targets."""
     store = RoundStore(spark, "route_shortest_distance")
     best = store.save(
-        sources.select(
+        targets.select(
             F.col("source"), F.col("source").alias("node"),
             F.lit(0).cast("long").alias("km"), F.lit(0).alias("hops"),
         ).distinct()
@@ -69,7 +72,11 @@ def shortest_distances(
             .where(F.col("o").isNull() | (F.struct("km", "hops") < F.col("o")))
             .select("source", "node", "km", "hops")
         )
-        improved = store.save(improved)
+        known = targets.join(best, ["source", "node"], "left").groupBy("source").agg(
+            F.max("km").alias("farthest"), F.count_if(F.col("km").isNull()).alias("unreached")
+        )
+        improved = improved.join(known, "source").where("unreached > 0 OR km <= farthest")
+        improved = store.save(improved.select("source", "node", "km", "hops"))
         if improved.isEmpty():
             break
         kept = best.join(improved.select("source", "node"), ["source", "node"], "left_anti")
@@ -92,7 +99,8 @@ def route_shortest_distance(spark: SparkSession, routes: DataFrame, forms: DataF
         .join(routes.select("from_post", "to_post"), ["from_post", "to_post"], "left_anti")
     )
     dist = shortest_distances(
-        spark, directed_edges(routes), targets.select(F.col("from_post").alias("source"))
+        spark, directed_edges(routes),
+        targets.select(F.col("from_post").alias("source"), F.col("to_post").alias("node")),
     )
     found = dist.select(
         F.col("source").alias("from_post"), F.col("node").alias("to_post"), "km", "hops"

@@ -239,21 +239,34 @@ def manual_derived_overlap(ledger: DataFrame, missions: DataFrame) -> DataFrame:
     )
 
 
+# Missions of one employee meet in stretches of so many days.
+STRETCH_DAYS = 32
+
+
 def mission_overlaps(missions: DataFrame) -> DataFrame:
-    """Pairs of one employee's missions whose date ranges share days, with the count.
+    """Pairs of one employee's missions whose date ranges share days, with their number.
 
-    Both sides are exploded to days and joined on (employee, day), so only missions that
-    actually share a day ever meet; counting the matches gives the shared days.
+    Two ranges overlap exactly if one of them starts within the other. So a mission waits in every
+    stretch of days that it covers, and the later one of a pair meets it in the stretch where it
+    starts: each pair meets once, however many days it shares.
     """
     spans = missions.select("mission_id", "employee_id", "start_day", "end_day").distinct()
-    days = mission_days_exploded(spans).select("employee_id", "day", "mission_id")
-    a = days.withColumnRenamed("mission_id", "mission_id_a")
-    b = days.withColumnRenamed("mission_id", "mission_id_b")
+    stretch = lambda day: F.floor(F.unix_date(F.col(day)) / STRETCH_DAYS)
+    waiting = spans.withColumn("stretch", F.explode(F.sequence(stretch("start_day"), stretch("end_day"))))
+    starting = spans.select(
+        "employee_id", stretch("start_day").alias("stretch"), F.col("mission_id").alias("later_id"),
+        F.col("start_day").alias("later_start"), F.col("end_day").alias("later_end"),
+    )
+    # Of two that start on one day, the greater id counts as the later one.
+    is_later = F.struct("start_day", "mission_id") < F.struct("later_start", "later_id")
+    shared = F.datediff(F.least("end_day", "later_end"), F.col("later_start")) + 1
     return (
-        a.join(b, ["employee_id", "day"])
-        .where(F.col("mission_id_a") < F.col("mission_id_b"))
-        .groupBy("employee_id", "mission_id_a", "mission_id_b")
-        .agg(F.count(F.lit(1)).cast("int").alias("overlap_days"))
+        waiting.join(starting, ["employee_id", "stretch"])
+        .where(is_later & (F.col("later_start") <= F.col("end_day"))
+               & (F.col("mission_id") != F.col("later_id")))
+        .groupBy("employee_id", F.least("mission_id", "later_id").alias("mission_id_a"),
+                 F.greatest("mission_id", "later_id").alias("mission_id_b"))
+        .agg(F.sum(shared).cast("int").alias("overlap_days"))
     )
 
 
