@@ -7,7 +7,7 @@ the window holds toxic wording; a curve fitted on labelled texts turns the large
 into a probability, so that one stray use counts less than several.
 
 Only fitting uses a sample of the labelled rows, bounded by ``SAMPLE_TEXTS`` texts of each label
-and ``SAMPLE_BYTES`` in all. Scoring reads every window of every text.
+and ``SAMPLE_BYTES`` in all; texts above ``LONGEST_SAMPLED`` bytes are not learned from. Scoring reads every window of every text.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from roadledger.llm.common import ship_package, stored
 
 SAMPLE_TEXTS = 4000
 SAMPLE_BYTES = 64 << 20
+LONGEST_SAMPLED = 1 << 18
 # Windows start at the first white space after each multiple of this many bytes.
 WINDOW_BYTES = 64
 # Length of the shortest stretch that counts as wording; the compressor ignores shorter matches.
@@ -242,10 +243,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame) -> tuple[list[str],
         documents.select("doc_id", "text").filter("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "toxicity-sample"
     )
-    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(order, "doc_id"))
+    sizes = sample.select("doc_id", F.octet_length("text").alias("size"), order.alias("order"))
+    so_far = F.sum("size").over(Window.orderBy("order", "doc_id"))
+    within = sizes.filter(F.col("size") <= LONGEST_SAMPLED).withColumn("bytes", so_far)
     rows = (
-        sample.select("text", "toxic", so_far.alias("bytes"), order.alias("order"), "doc_id")
-        .filter(F.col("bytes") <= SAMPLE_BYTES).orderBy("order", "doc_id").collect()
+        sample.join(within.filter(F.col("bytes") <= SAMPLE_BYTES), "doc_id")
+        .orderBy("order", "doc_id").select("text", "toxic").collect()
     )
     return [r.text for r in rows], [r.toxic for r in rows], share
 

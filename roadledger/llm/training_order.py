@@ -2,10 +2,10 @@
 
 A keyed Feistel network is a permutation of the numbers below a power of four; walking along its
 cycle until the value is small enough makes it a permutation of any range. So every sequence
-finds its slot in the global order on its own, without a sort by random keys, and the same key
-always gives the same order. Shard ``s`` holds the slots from ``s * stride`` on, one after the
-other, and every sequence has the same number of bytes: a reader that stopped at any slot can go
-on from there.
+finds its slot in the global order on its own, without a sort by random keys. Documents are joined
+in the order of their ids, so the same key always gives the same sequences in the same order, however
+the input is split into files. Shard ``s`` holds the slots from ``s * stride`` on, one after the
+other: a reader that stopped at any slot can go on from there.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadledger.llm.common import ship_package
+from roadledger.llm.common import ship_package, stored
 from roadledger.llm.words import mix
 
 SEQUENCE_TOKENS = 2048
@@ -48,19 +48,23 @@ def global_slots(sequences: np.ndarray, count: int, key: int) -> np.ndarray:
 def token_stream(tokens: DataFrame) -> DataFrame:
     """Number the tokens of all documents in one stream: adds ``first``, a document's first.
 
-    ``row`` counts up within each stored part, so the parts' totals and a running sum inside
-    each part give the places.
+    Documents come by doc_id, rows that repeat one by a hash of their tokens. Ranges of ids are
+    stored, so that their totals and the running sums inside them belong to the same ranges.
     """
-    part = F.shiftright("row", 33)
-    lengths = tokens.select("row", "n_tokens", part.alias("part"))
+    ranges = stored(
+        tokens.select("row", "n_tokens", "doc_id", F.xxhash64("ids").alias("content"))
+        .repartitionByRange("doc_id", "content").withColumn("part", F.spark_partition_id()),
+        "token-ranges",
+    )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
-        lengths.groupBy("part").agg(F.sum("n_tokens").alias("n"))
+        ranges.groupBy("part").agg(F.sum("n_tokens").alias("n"))
         .select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     )
-    inside = Window.partitionBy("part").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("part").orderBy("doc_id", "content", "row")
+    inside = inside.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lengths.withColumn("within", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
+        ranges.withColumn("within", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
         .join(parts, "part")
         .select("row", (F.col("base") + F.col("within")).alias("first"))
     )
@@ -71,7 +75,7 @@ def in_training_order(
 ) -> DataFrame:
     """Cut the stored token rows into sequences of ``size`` tokens and put them in global order.
 
-    Returns one row per sequence, sorted by slot within ranges of slots: slot, shard, position
+    Returns one row per sequence, sorted by slot within each shard: slot, shard, position
     in the shard, sequence (its number before the shuffle), n_tokens and tokens (``size`` ids of
     equal width; the one short sequence is filled with zeros). An empty table has no sequences.
     """
@@ -105,22 +109,25 @@ def in_training_order(
     pieces = tokens.join(token_stream(tokens), "row").select("n_tokens", "ids", "first").mapInArrow(
         cut, "slot long, sequence long, offset int, ids binary"
     )
-    # Ranges of slots hold all pieces of their sequences, at most ``size`` each as none is empty.
-    whole = pieces.repartitionByRange("slot").groupBy("slot", "sequence").agg(
+    # A shard has all pieces of its sequences, at most ``size`` each as none is empty. Its slots are
+    # known beforehand, so nothing is sampled to find ranges.
+    shard = F.floor(F.col("slot") / stride)
+    whole = pieces.withColumn("shard", shard).repartition("shard").groupBy(
+        "shard", "slot", "sequence"
+    ).agg(
         F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
     filled = F.least(F.lit(size), F.lit(total) - F.col("sequence") * size)
     joined = F.aggregate("pieces", F.lit(b""), lambda done, p: F.concat(done, p["ids"]))
     return (
         whole.select(
-            "slot", F.floor(F.col("slot") / stride).alias("shard"),
-            F.pmod("slot", F.lit(stride)).alias("position"), "sequence",
+            "slot", "shard", F.pmod("slot", F.lit(stride)).alias("position"), "sequence",
             filled.alias("n_tokens"), joined.alias("tokens"),
         )
         .withColumn("tokens", F.expr(
             f"rpad(tokens, cast(octet_length(tokens) / n_tokens * {size} as int), X'00')"
         ))
-        .sortWithinPartitions("slot")
+        .sortWithinPartitions("shard", "slot")
     )
 
 
@@ -130,3 +137,12 @@ def write_shards(ordered: DataFrame, path: str) -> None:
         ordered.repartition("shard").sortWithinPartitions("shard", "slot")
         .write.partitionBy("shard").parquet(path)
     )
+
+
+def read_shards(
+    spark: SparkSession, path: str, slot: int, stride: int = SHARD_SEQUENCES
+) -> DataFrame:
+    """The written sequences from ``slot`` on. Earlier shards are not opened, and row groups before
+    the slot are skipped."""
+    shards = spark.read.parquet(path)
+    return shards.filter((F.col("shard") >= slot // stride) & (F.col("slot") >= slot))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
-import random
+import uuid
 
 import numpy as np
 import pytest
 
 from roadledger.llm.byte_pairs import encode_documents
 from roadledger.llm.packing import pack
-from roadledger.llm.training_order import global_slots, in_training_order
+from roadledger.llm.training_order import (
+    global_slots, in_training_order, read_shards, write_shards,
+)
 from roadledger.llm.common import stored
 from roadledger.llm.word_tokens import token_rows
+from roadledger.session import job_folder
 
 TEXTS = ["Hello, world! It's 2024.", None, "", " ", "  two  spaces \n\n", "naïve café ΑΣ", "日本語 text",
          "á <|endoftext|> b", "x" * 5000, "I'll we've\tTABS\r\n", "🙂🙂 ok", "\x00\x1f", "word " * 9000]
@@ -81,3 +84,20 @@ def test_training_order_is_a_permutation(documents):
     stream = b"".join(r.tokens[: 2 * r.n_tokens] for r in sorted(found, key=lambda r: r.sequence))
     whole = b"".join(r.ids for r in sorted(tokens.collect(), key=lambda r: r.row))
     assert stream == bytes(whole)
+
+
+def test_order_does_not_depend_on_the_files(spark, documents):
+    """One key gives the same sequences, and a reader can go on from any slot."""
+    found = []
+    for parts in (1, 7):
+        rows = documents.repartition(parts, "source").unionByName(documents.limit(4))
+        tokens = stored(token_rows(rows, _path("word_bpe_49k.json")), "test-tokens")
+        found.append(in_training_order(tokens, 7, 256, 16))
+    one, other = ({r.slot: bytes(r.tokens) for r in order.collect()} for order in found)
+    assert one == other and len(one) > 40
+    path = job_folder(spark, "tests", "shards", uuid.uuid4().hex)
+    write_shards(found[0], path)
+    for slot in (0, 16, 21, len(one) - 1, len(one)):
+        rest = read_shards(spark, path, slot, 16).collect()
+        assert {r.slot: bytes(r.tokens) for r in rest} == {k: v for k, v in one.items() if k >= slot}
+    assert in_training_order(tokens.limit(0), 7).count() == 0

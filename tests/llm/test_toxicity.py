@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from roadledger.llm import toxicity
 from roadledger.llm.toxicity import WindowGains, calibrate, fit, fit_toxicity, with_toxicity
 
 import numpy as np
@@ -34,6 +35,15 @@ def test_held_out_accuracy(spark):
     assert all(0 <= r.toxicity <= 1 for r in scored)
 
 
+def test_long_texts_do_not_empty_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LONGEST_SAMPLED", 10_000)
+    monkeypatch.setattr(toxicity, "SAMPLE_BYTES", 1_000_000)
+    known = _rows(1, 300) + [(1000 + i, "word " * 300_000, i % 2) for i in range(10)]
+    table = spark.createDataFrame(known, "doc_id long, text string, toxic int")
+    texts, marks, _ = toxicity.labelled_sample(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert sorted(texts) == sorted(text for _, text, _ in _rows(1, 300)) and sum(marks) == 60
+
+
 def test_stray_uses_in_ordinary_texts():
     def texts(seed):
         rng = random.Random(seed)
