@@ -5,9 +5,9 @@ credits each source with its share of the tokens, a source sends tokens while it
 what it sent too much or too little carries over to the next sequence. Documents are cut freely,
 so sequences are full; only the very last one is short.
 
-To run in parallel, documents are dealt to blocks by a hash, so that each block has about the
-mixture of the whole. The tokens of all earlier blocks fix where a block starts, inside a
-sequence begun by the block before, and with which credits.
+To run in parallel, the tokens of each source are dealt to blocks in equal fractions. So each block
+has the mixture of the whole, and its queues run empty together, at its end. The tokens of all
+earlier blocks fix where a block starts, inside a sequence begun by the block before.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from roadledger.llm.common import ship_package, stored
 SEQUENCE_TOKENS = 4096
 # Documents whose places one task works out at a time; only their lengths are needed for it.
 BLOCK_DOCUMENTS = 4096
+MOST_TASKS = 10_000
 # A source sends at least this many tokens in a row, if its document has them.
 RUN_TOKENS = 256
 
@@ -72,80 +73,88 @@ def mix_sources(
             waiting.remove(source)
 
 
-def sequence_places(tokens: DataFrame, shares: dict[str | None, float] | None = None) -> DataFrame:
-    """Where each document's tokens go: row and arrays start, length, sequence_id, offset.
+def _dealt(tokens: DataFrame) -> DataFrame:
+    """The part of each document that each block gets: block, source, row, start, n_tokens.
 
-    ``tokens`` has row, source and n_tokens. ``shares`` are target token proportions by source
-    (missing ones get 0 and are served last); by default those of the whole table.
+    A source's documents stand in one line, in the order of a hash. Block b of B gets the line's
+    tokens from b / B to (b + 1) / B of its length, so a document may be cut.
     """
     blocks = max(1, -(-tokens.count() // BLOCK_DOCUMENTS))
-    dealt = tokens.select(
-        "row", "source", "n_tokens", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("block")
-    )
-    held = stored(
-        dealt.groupBy("block", "source").agg(F.sum("n_tokens").alias("n")), "block-tokens"
+    # Running sums inside small groups, from the sums of the groups before them.
+    grouped = tokens.select(
+        "row", "source", "n_tokens", F.pmod(F.xxhash64("row"), F.lit(blocks)).alias("group")
     )
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        held.groupBy("block").agg(F.sum("n").alias("n"))
-        .select("block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("block_start"))
+    before = lambda *keys: Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    sums = grouped.groupBy("source", "group").agg(F.sum("n_tokens").alias("n")).select(
+        F.col("source").alias("s"), F.col("group").alias("g"),
+        F.coalesce(F.sum("n").over(before("source", "group")), F.lit(0)).alias("base"),
+        F.sum("n").over(Window.partitionBy("source")).alias("all"),
     )
-    of_source = held.groupBy("source").agg(F.sum("n").alias("all_n"))
-    total = held.agg(F.sum("n")).first()[0] or 1
-    if shares is None:
-        share = F.col("all_n") / total
-    else:
-        share = F.coalesce(*[
-            F.when(F.col("source").eqNullSafe(F.lit(s)), F.lit(float(x))) for s, x in shares.items()
-        ], F.lit(0.0))
-    by_source = Window.partitionBy("source").orderBy("block").rowsBetween(
-        Window.unboundedPreceding, -1
+    line = (
+        grouped.withColumn(
+            "within", F.coalesce(F.sum("n_tokens").over(before("source", "group", "row")), F.lit(0))
+        )
+        .join(sums, F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g")))
+        .withColumn("first", F.col("base") + F.col("within"))
+        .withColumn("end", F.col("first") + F.col("n_tokens"))
     )
-    # A source may be missing from a block and still be owed tokens; its credit then shows in
-    # the next block that has it, because credits are worked out from the start of the table.
-    credits = (
-        held.withColumn("sent", F.coalesce(F.sum("n").over(by_source), F.lit(0)))
-        .join(starts, "block")
-        .join(of_source.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
+    # Products of tokens and blocks may exceed 64 bits.
+    block_of = lambda token: F.expr(f"(CAST({token} AS DECIMAL(20, 0)) * {blocks}) DIV all")
+    edge = lambda block: F.expr(f"(CAST({block} AS DECIMAL(20, 0)) * all + {blocks - 1}) DIV {blocks}")
+    return (
+        line.withColumn("block", F.explode(F.sequence(block_of("first"), block_of("end - 1"))))
+        .withColumn("start", F.greatest("first", edge("block")))
         .select(
-            "block", "source", "block_start", share.alias("share"),
-            (share * F.col("block_start") - F.col("sent")).alias("credit"),
-        )
-        .groupBy("block").agg(
-            F.first("block_start").alias("block_start"),
-            F.collect_list(F.struct("source", "share", "credit")).alias("sources"),
+            "block", "source", "row", (F.col("start") - F.col("first")).alias("start"),
+            (F.least("end", edge("(block + 1)")) - F.col("start")).alias("n_tokens"),
         )
     )
 
-    def place(documents: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
-        if documents.empty:
-            return pd.DataFrame({c: [] for c in ("row", "start", "length", "sequence_id", "offset")})
-        first = state.iloc[0]
-        shares = {s["source"]: s["share"] for s in first["sources"]}
-        credit = {s["source"]: s["credit"] for s in first["sources"]}
-        queues: dict[str | None, deque] = {s: deque() for s in shares}
-        for row, source, n in documents.sort_values("row")[["row", "source", "n_tokens"]].itertuples(
-            index=False
-        ):
-            queues[source if isinstance(source, str) else None].append((row, n))
+
+def sequence_places(tokens: DataFrame) -> DataFrame:
+    """Where each document's tokens go: row and arrays start, length, sequence_id, offset.
+
+    ``tokens`` has row, source and n_tokens (at least 1). A document that was dealt to several
+    blocks has a row for each.
+    """
+    dealt = stored(_dealt(tokens), "dealt-tokens")
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("block").agg(F.sum("n_tokens").alias("n")).select(
+        "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("block_start")
+    )
+
+    def place(documents: pd.DataFrame) -> pd.DataFrame:
+        documents = documents.sort_values(["row", "start"], ignore_index=True)
+        queues: dict[str | None, deque] = {}
+        for number, (source, n) in enumerate(zip(documents["source"], documents["n_tokens"])):
+            source = source if isinstance(source, str) else None
+            queues.setdefault(source, deque()).append((number, n))
+        total = int(documents["n_tokens"].sum())
+        shares = {source: sum(n for _, n in queue) / total for source, queue in queues.items()}
         pieces = pd.DataFrame(
-            mix_sources(queues, shares, credit, int(first["block_start"])),
-            columns=["row", "start", "length", "at"],
+            mix_sources(queues, shares, dict.fromkeys(shares, 0.0), int(documents["block_start"][0])),
+            columns=["number", "start", "length", "at"],
         )
+        own = documents.loc[pieces["number"]]
+        pieces["row"] = own["row"].to_numpy()
+        pieces["start"] += own["start"].to_numpy()
         pieces["sequence_id"] = pieces["at"] // SEQUENCE_TOKENS
         pieces["offset"] = pieces["at"] % SEQUENCE_TOKENS
         return pieces.groupby("row", as_index=False)[
             ["start", "length", "sequence_id", "offset"]
         ].agg(list)
 
-    return dealt.groupBy("block").cogroup(credits.groupBy("block")).applyInPandas(
+    # Few bytes make much work here, so the number of tasks does not come from the bytes.
+    tasks = max(1, min(dealt.agg(F.max("block")).first()[0] or 0, MOST_TASKS) + 1)
+    return dealt.join(starts, "block").repartition(tasks, "block").groupBy("block").applyInPandas(
         place,
         "row long, start array<long>, length array<long>, sequence_id array<long>, "
         "offset array<long>",
     )
 
 
-def pack(tokens: DataFrame, shares: dict[str | None, float] | None = None) -> DataFrame:
+def pack(tokens: DataFrame) -> DataFrame:
     """Pack the documents of ``token_rows`` (a stored table) into sequences.
 
     One row per piece: doc_id, source, start (tokens of its document before it), length,
@@ -179,7 +188,7 @@ def pack(tokens: DataFrame, shares: dict[str | None, float] | None = None) -> Da
                 )
 
     return (
-        tokens.join(sequence_places(tokens, shares), "row")
+        tokens.join(sequence_places(tokens), "row")
         .select("doc_id", "source", "n_tokens", "ids", "start", "length", "sequence_id", "offset")
         .mapInArrow(
             cut,

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from roadledger.llm import packing
 from roadledger.llm.byte_pairs import encode_documents
 from roadledger.llm.packing import pack
 from roadledger.llm.training_order import (
@@ -101,3 +104,29 @@ def test_order_does_not_depend_on_the_files(spark, documents):
         rest = read_shards(spark, path, slot, 16).collect()
         assert {r.slot: bytes(r.tokens) for r in rest} == {k: v for k, v in one.items() if k >= slot}
     assert in_training_order(tokens.limit(0), 7).count() == 0
+
+
+def test_every_sequence_has_the_mixture_of_the_whole(spark, monkeypatch):
+    """Also where one block of documents ends and the next begins."""
+    monkeypatch.setattr(packing, "BLOCK_DOCUMENTS", 100)
+    rng = random.Random(6)
+    source = lambda: rng.choices(["a", "b", "c", None], [60, 25, 10, 5])[0]
+    lengths = [(i, source(), min(int(rng.paretovariate(1.1) * 100), 60_000)) for i in range(1500)]
+    tokens = spark.createDataFrame(lengths, "row long, source string, n_tokens long")
+    places = packing.sequence_places(tokens).collect()
+    filled, covered = {}, {}
+    for p in places:
+        for start, length, sequence in zip(p.start, p.length, p.sequence_id):
+            own = filled.setdefault(sequence, Counter())
+            own[lengths[p.row][1]] += length
+            covered.setdefault(p.row, []).append((start, length))
+    for row, _, n in lengths:
+        ends = np.cumsum([0] + [length for _, length in sorted(covered[row])])
+        assert [start for start, _ in sorted(covered[row])] == ends[:-1].tolist() and ends[-1] == n
+    whole = Counter()
+    for own in filled.values():
+        whole += own
+    full = [own for own in filled.values() if own.total() == 4096]
+    assert len(full) >= len(filled) - 1 > 50
+    for own in full:
+        assert all(abs(own[s] / 4096 - n / whole.total()) < 0.15 for s, n in whole.items())
