@@ -16,6 +16,8 @@ keyed by (employee, date), so an account with many legs on every day still sprea
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,10 +100,18 @@ def day_events(
 def dated_events(
     days: DataFrame, arrived: DataFrame, span: Span, policy: Policy = DEFAULT
 ) -> DataFrame:
-    """:func:`day_events` from arrivals that are already an employee and a ``day``."""
+    """:func:`day_events` from arrivals that are already an employee and a ``day``.
+
+    Both tables may have a column ``detail``. That of a day stays in its struct; ``arrival_detail``
+    is the least one of the date's arrivals.
+    """
+    carried, day_type = _DAY, _DAY_TYPE
+    if "detail" in days.columns:
+        carried = [*_DAY, "detail"]
+        day_type = f"{_DAY_TYPE[:-1]},detail:{days.schema['detail'].dataType.simpleString()}>"
     days = span.with_runs(days, 1, 1)
-    attrs = F.struct(*[F.col(c) for c in _DAY]).cast(_DAY_TYPE)
-    none = F.lit(None).cast(_DAY_TYPE)
+    attrs = F.struct(*[F.col(c) for c in carried]).cast(day_type)
+    none = F.lit(None).cast(day_type)
     zero = F.lit(0).cast("long")
     long_day = F.col("max_distance") >= policy.bonus_distance
     ret_ok = long_day
@@ -139,22 +149,49 @@ def dated_events(
     arrived = span.with_runs(arrived, 2, 0).select(
         "employee_id", *span.keys, "day", none.alias("work"), none.alias("ret"),
         none.alias("dep"), F.lit(1).cast("long").alias("arrivals"),
+        *[F.col(c).alias("arrival_detail") for c in arrived.columns if c == "detail"],
     )
     # Each of work, ret and dep has at most one non-null value per key, because day rows are
     # unique per (employee, day); max picks it.
-    return (
-        moved.unionByName(arrived)
+    return _with_bonuses(
+        moved.unionByName(arrived, allowMissingColumns=True)
         .groupBy("employee_id", *span.keys, "day")
         .agg(
             F.max("work").alias("work"), F.max("ret").alias("ret"), F.max("dep").alias("dep"),
             F.sum("arrivals").alias("n_arrivals"),
+            *[F.min(c).alias(c) for c in arrived.columns if c == "arrival_detail"],
         )
-        .withColumn("has_return", F.col("ret").isNotNull() & (F.col("n_arrivals") > 0))
+    )
+
+
+def _with_bonuses(events: DataFrame) -> DataFrame:
+    """Add which bonuses each event pays."""
+    return (
+        events.withColumn("has_return", F.col("ret").isNotNull() & (F.col("n_arrivals") > 0))
         .withColumn("has_departure", F.col("dep").isNotNull() & F.col("work").isNull())
         .withColumn("has_merge", F.col("has_return") & F.col("has_departure"))
     )
 
 
+def reconsidered(
+    events: DataFrame, change: Callable[[F.Column], F.Column], policy: Policy
+) -> DataFrame:
+    """The events as they would be if every day row were what ``change`` makes of its struct: NULL
+    for a day that would earn nothing.
+
+    A change may only take away: shorten a day, let it begin later or drop it. Days that gained
+    something could pay bonuses for which the events hold no candidate. ``policy`` may have stricter
+    limits than the one that the events were made with.
+    """
+    day = {source: change(F.col(source)) for source in ("work", "ret", "dep")}
+    changed = events.withColumns(day)
+    is_long = lambda source: F.col(f"{source}.max_distance") >= policy.bonus_distance
+    early = F.col("dep.begin_min") <= policy.early_start_hhmm
+    return _with_bonuses(changed.withColumns({
+        "ret": F.when(is_long("ret"), F.col("ret")), "dep": F.when(is_long("dep") & early, F.col("dep")),
+    }))
+
+
 def _return_credit(source: str, policy: Policy) -> F.Column:
     return F.when(
         F.col(f"{source}.max_distance") >= policy.full_return_distance, _lit(policy.full_credit)

@@ -54,6 +54,17 @@ def employee_filter(employee: Column, employee_id: int) -> Column:
     return F.lit(True) if employee_id == -1 else (employee == F.lit(employee_id))
 
 
+def clock_fault() -> Column:
+    """Which clock of a form has a text without a colon: its name, ``both``, or NULL for none."""
+    begin_bad = F.col("begin_time").isNotNull() & ~F.coalesce(has_colon(F.col("begin_time")), F.lit(False))
+    end_bad = F.col("end_time").isNotNull() & ~F.coalesce(has_colon(F.col("end_time")), F.lit(False))
+    return (
+        F.when(begin_bad & end_bad, F.lit("both"))
+        .when(begin_bad, F.lit("begin_time"))
+        .when(end_bad, F.lit("end_time"))
+    )
+
+
 def classified_legs(
     work_forms: DataFrame,
     routes: DataFrame,
@@ -68,7 +79,7 @@ def classified_legs(
     forms = (
         work_forms.select(
             "form_id", "employee_id", "form_date", "begin_time", "end_time", "cost_code",
-            "from_post", "to_post",
+            "from_post", "to_post", "recorded_at",
         )
         .where(employee_filter(F.col("employee_id"), employee_id))
         # A form without an employee reaches no report row. Stating the test here, at the
@@ -98,13 +109,6 @@ def classified_legs(
         from_name, to_name = F.col("from_post_name"), F.col("to_post_name")
     else:
         from_name, to_name = F.col("to_post_name"), F.col("from_post_name")
-    begin_bad = F.col("begin_time").isNotNull() & ~F.coalesce(has_colon(F.col("begin_time")), F.lit(False))
-    end_bad = F.col("end_time").isNotNull() & ~F.coalesce(has_colon(F.col("end_time")), F.lit(False))
-    reason = (
-        F.when(begin_bad & end_bad, F.lit("both"))
-        .when(begin_bad, F.lit("begin_time"))
-        .when(end_bad, F.lit("end_time"))
-    )
     return legs.select(
         "form_id",
         "employee_id",
@@ -119,9 +123,10 @@ def classified_legs(
         from_name.alias("from_name"),
         to_name.alias("to_name"),
         distance_band(F.col("distance"), policy).alias("band"),
-        reason.alias("bad_clock_reason"),
+        clock_fault().alias("bad_clock_reason"),
         F.col("begin_time"),
         F.col("end_time"),
+        "recorded_at",
         *carry,
     )
 
@@ -135,6 +140,7 @@ def trip_legs(
     policy: Policy = DEFAULT,
     keep_day: bool = False,
     carry: tuple[str, ...] = (),
+    keep_recorded: bool = False,
 ) -> DataFrame:
     """Qualifying legs of the padded period; legs with an unreadable clock are left out.
 
@@ -144,7 +150,8 @@ def trip_legs(
     legs = classified_legs(work_forms, routes, posts, period, employee_id, policy, carry).where(
         F.col("bad_clock_reason").isNull()
     )
-    return legs.select(*LEG_COLUMNS, *(["day"] if keep_day else []), *carry)
+    kept = [*(["day"] if keep_day else []), *(["recorded_at"] if keep_recorded else [])]
+    return legs.select(*LEG_COLUMNS, *kept, *carry)
 
 
 def leg_quarantine(

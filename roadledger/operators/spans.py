@@ -19,10 +19,11 @@ from roadledger.policy import Period
 
 @dataclass(frozen=True)
 class OnePeriod:
-    """Conditions are None where an open end leaves nothing to test."""
+    """Conditions are None where an open end leaves nothing to test. ``keys`` are further columns that
+    rows carry from step to step."""
 
     period: Period
-    keys = ()
+    keys: tuple[str, ...] = ()
 
     def with_runs(self, rows: DataFrame, days_before: int, days_after: int) -> DataFrame:
         return rows
@@ -57,7 +58,7 @@ class EachMonth:
 
     first: str
     last: str
-    keys = ("run_month",)
+    keys: tuple[str, ...] = ("run_month",)
 
     def with_runs(self, rows: DataFrame, days_before: int, days_after: int) -> DataFrame:
         """Repeat each row (with its ``day``) for every month that lies within ``days_before`` days

@@ -7,6 +7,7 @@ the ``*_for`` builders accept any period, employee, company and policy.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from roadledger.functions.clock import has_colon, report_hhmm
 from roadledger.functions.jalali import jalali_to_date, month_bounds, shift, to_gregorian, to_jalali
 from roadledger.operators import (
-    approval, audits, bonuses, days, graph, legs, payroll, provinces, rates, recovery, report,
-    sketches, summaries,
+    approval, audits, bonuses, days, forecast, graph, legs, overstated, payroll, provinces, rates,
+    recovery, report, sketches, summaries, what_if,
 )
 from roadledger.operators.spans import EachMonth
 from roadledger.plans.chain import chain_from_tables, ledger_chain, monthly_ledgers
@@ -594,6 +595,40 @@ def unrouted_day_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recovery.recovered_days(t.work_forms, t.routes, t.posts, t.arrivals, found, period)
 
 
+# Distances (km) to try: from which a leg counts, earns bonuses, and earns a full return day.
+TRIED_LIMITS = list(itertools.product((50, 75, 100), (140, 170, 200), (300, 350, 400)))
+
+
+def distance_policy_costs(
+    spark: SparkSession, tables_dir: str, limits: list[tuple[int, int, int]] = TRIED_LIMITS
+) -> DataFrame:
+    """What the allowance would have cost each year under other distance limits."""
+    t, period = _with_history(spark, tables_dir)
+    return what_if.limit_costs(
+        t.work_forms, t.routes, t.posts, t.arrivals, t.rates, period, limits
+    ).select(
+        "near", "long", "far", "jalali_year", "n_employees", "days", "unpriced_days", "amount"
+    )
+
+
+def form_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each form counted, why not, and what its employee would lose without it."""
+    t, period = _with_history(spark, tables_dir)
+    return what_if.form_outcomes(
+        t.work_forms, t.routes, t.posts, t.arrivals, t.employees, t.rates, period
+    )
+
+
+def unit_month_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each unit's allowance for the coming month, and forecasts of the last six months beside what
+    they came to."""
+    t, period = _with_history(spark, tables_dir)
+    sheet = payroll.pay_sheet(pay_items_for(t, period))
+    totals = job_folder(spark, "unit_month_forecast", uuid.uuid4().hex)
+    forecast.unit_totals(sheet, t.profiles).write.parquet(totals)
+    return forecast.forecast_months(spark.read.parquet(totals))
+
+
 # --- route graph, sketches, model ----------------------------------------------------
 
 
@@ -603,6 +638,13 @@ def route_shortest_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.route_shortest_distance(spark, t.routes, t.work_forms)
 
 
+def overstated_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored distances longer than a way through other posts, with the days paid too high for it."""
+    t = Tables(spark, tables_dir)
+    trips = legs.trip_legs(t.work_forms, t.routes, t.posts, EVERY_DAY, keep_day=True)
+    return overstated.with_lifted_days(overstated.overstated_pairs(spark, t.routes), trips)
+
+
 def post_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected networks of posts over stored routes."""
     t = Tables(spark, tables_dir)

@@ -49,20 +49,22 @@ def input_state(tables: Tables, names: list[str]) -> str:
     return "_".join(f"{count}.{digest}" for count, digest in states)
 
 
-def replace_month(rows: DataFrame, month: str, table: str) -> None:
+def replace_month(rows: DataFrame, month: str, table: str, column: str = MONTH) -> None:
     """Make ``rows`` (without their month) the whole partition of ``month``, also if there are none."""
-    rows.write.mode("overwrite").parquet(f"{table}/{MONTH}={month.replace('/', '%2F')}")
+    rows.write.mode("overwrite").parquet(f"{table}/{column}={month.replace('/', '%2F')}")
 
 
 class MonthlyTables:
     """``tables`` maps a name to the path and the schema (without the month) of each table.
 
     One small file per finished month lies in the folder ``markers``. A month is finished only when
-    all tables have it.
+    all tables have it. ``column`` holds the month.
     """
 
-    def __init__(self, spark: SparkSession, markers: str, tables: dict[str, tuple[str, str]]):
-        self.spark, self.markers, self.tables = spark, markers, tables
+    def __init__(
+        self, spark: SparkSession, markers: str, tables: dict[str, tuple[str, str]], column: str = MONTH
+    ):
+        self.spark, self.markers, self.tables, self.column = spark, markers, tables, column
 
     def _note(self, path: str) -> str:
         """The text of a small file; empty without one."""
@@ -89,7 +91,7 @@ class MonthlyTables:
     ) -> None:
         """Publish those of ``months`` that are not finished with the input of ``state``.
 
-        ``compute`` gets these months and returns the rows of each table, with ``jalali_month``.
+        ``compute`` gets these months and returns the rows of each table, with their month.
         """
         due = [month for month in months if self._note(self._marker(month)) != state]
         if not due:
@@ -100,14 +102,15 @@ class MonthlyTables:
         if made_here:
             staged = os.path.join(f"{self.markers}_staged", uuid.uuid4().hex)
             for name, rows in compute(due).items():
-                rows.write.partitionBy(MONTH).parquet(os.path.join(staged, name))
+                rows.write.partitionBy(self.column).parquet(os.path.join(staged, name))
             self._write_note(pointer, f"{staged}\n{','.join(due)}")
         for month in due:
             for name, (path, schema) in self.tables.items():
-                rows = self.spark.read.schema(f"{schema}, {MONTH} string").parquet(
+                rows = self.spark.read.schema(f"{schema}, {self.column} string").parquet(
                     os.path.join(staged, name)
                 )
-                replace_month(rows.where(F.col(MONTH) == month).drop(MONTH), month, path)
+                rows = rows.where(F.col(self.column) == month).drop(self.column)
+                replace_month(rows, month, path, self.column)
             self._write_note(self._marker(month), state)
         if made_here:
             delete_own(self.spark, pointer)
@@ -117,6 +120,6 @@ class MonthlyTables:
         """The rows of some months, read from the table."""
         path, schema = self.tables[name]
         if not months:  # the table may not exist yet
-            return self.spark.createDataFrame([], f"{schema}, {MONTH} string")
-        table = self.spark.read.schema(f"{schema}, {MONTH} string").parquet(path)
-        return table.where(F.col(MONTH).isin(months))
+            return self.spark.createDataFrame([], f"{schema}, {self.column} string")
+        table = self.spark.read.schema(f"{schema}, {self.column} string").parquet(path)
+        return table.where(F.col(self.column).isin(months))

@@ -37,6 +37,8 @@ class Policy:
     including its known defects (swapped post names, overlap removal by date alone,
     no upper period bound, duplicate arrivals counted, dimension fan-out).
     ``corrected=True`` applies the fixes.
+
+    The three distances may also be columns, for rows that carry their own limits.
     """
 
     corrected: bool = False

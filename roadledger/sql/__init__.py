@@ -12,7 +12,7 @@ import os
 from string import Template
 
 from roadledger.functions.jalali import shift, to_gregorian
-from roadledger.policy import Period
+from roadledger.policy import DEFAULT, Period
 
 _HERE = os.path.dirname(__file__)
 # Stand-ins for an open period end in the SQL statements.
@@ -65,6 +65,23 @@ def render(
         "end_text_plus_1": f"'{shift(period.end, 1)}'" if period.end else "'9999/99/99'",
         "employee": str(int(employee_id)),
         "corrected": "true" if corrected else "false",
+        "near": str(DEFAULT.min_distance),
+        "long": str(DEFAULT.bonus_distance),
+        "far": str(DEFAULT.full_return_distance),
     }
     values.update(extra)
     return Template(body).substitute(values)
+
+
+def limit_costs(period: Period, limits: list[tuple[int, int, int]]) -> str:
+    """The SQL of the yearly cost under each of ``limits`` (near, long, far)."""
+    return " UNION ALL ".join(
+        f"""SELECT {near} AS near, {long} AS long, {far} AS far,
+               CAST(substr(ledger_date, 1, 4) AS INTEGER) AS jalali_year,
+               count(DISTINCT employee_id) AS n_employees, CAST(sum(credit) AS DECIMAL(20, 1)) AS days,
+               CAST(coalesce(sum(credit) FILTER (WHERE price IS NULL), 0) AS DECIMAL(20, 1)) AS unpriced_days,
+               CAST(coalesce(sum(credit * price), 0) AS DECIMAL(30, 1)) AS amount
+        FROM ({render("priced_ledger", period, near=str(near), long=str(long), far=str(far))})
+        GROUP BY jalali_year"""
+        for near, long, far in limits
+    )

@@ -1,6 +1,6 @@
 -- The ledger chain in plain SQL: calendar, legs, days, bonuses and ledger.
 -- Placeholders: $start_day, $end_day (DATE literals), $employee (-1 for all),
--- $corrected (true or false). The calendar covers Jalali 1300..1498.
+-- $corrected (true or false), $near, $long, $far (distance limits in km). The calendar covers Jalali 1300..1498.
 cal AS (
     SELECT ud, day, y, m, d,
            lpad(y::VARCHAR, 4, '0') || '/' || lpad(m::VARCHAR, 2, '0') || '/' || lpad(d::VARCHAR, 2, '0') AS jtext
@@ -36,13 +36,13 @@ legs AS (
            w.begin_hhmm, w.end_hhmm, w.from_post, w.to_post, r.distance, w.cost_code,
            CASE WHEN $corrected THEN pf.name ELSE pt.name END AS from_name,
            CASE WHEN $corrected THEN pt.name ELSE pf.name END AS to_name,
-           CASE WHEN r.distance >= 300 THEN 4 WHEN r.distance >= 140 THEN 2 ELSE 1 END AS band
+           CASE WHEN r.distance >= $far THEN 4 WHEN r.distance >= $long THEN 2 ELSE 1 END AS band
     FROM clocked w
     JOIN cal c ON c.jtext = w.form_date
     JOIN routes r ON r.from_post = w.from_post AND r.to_post = w.to_post
     JOIN posts pf ON pf.post_id = w.from_post
     JOIN posts pt ON pt.post_id = w.to_post
-    WHERE r.distance >= 50
+    WHERE r.distance >= $near
       AND c.day BETWEEN $start_day - 1 AND $end_day + 1
       AND ($employee = -1 OR w.employee_id = $employee)
       AND (w.begin_time IS NULL OR contains(w.b_t, ':'))
@@ -55,7 +55,7 @@ days AS (
            max(cost_code::VARCHAR) AS cost_code_max,
            string_agg(lbl, ' --- ' ORDER BY form_id, lbl) AS itinerary,
            CAST(1.0 AS DECIMAL(9, 1)) AS credit,
-           CASE WHEN max(distance) >= 300 THEN 4 WHEN max(distance) >= 140 THEN 2 ELSE 1 END AS band
+           CASE WHEN max(distance) >= $far THEN 4 WHEN max(distance) >= $long THEN 2 ELSE 1 END AS band
     FROM (SELECT *, 'از : ' || from_name || ', به : ' || coalesce(to_name, 'N/A')
                     || ', مسافت: ' || coalesce(distance, 0)::VARCHAR AS lbl
           FROM legs)
@@ -73,16 +73,16 @@ arr AS (
 returns AS (
     SELECT d.employee_id, d.day + 1 AS bonus_day, d.work_date AS source_date,
            d.max_distance, d.begin_min, d.end_max, d.cost_code_max, d.itinerary,
-           CAST(CASE WHEN d.max_distance >= 300 THEN 1.0 ELSE 0.5 END AS DECIMAL(9, 1)) AS credit
+           CAST(CASE WHEN d.max_distance >= $far THEN 1.0 ELSE 0.5 END AS DECIMAL(9, 1)) AS credit
     FROM days d JOIN arr a ON a.employee_id = d.employee_id AND a.arrival_day = d.day + 1
-    WHERE d.max_distance >= 140 AND d.day + 1 <> $end_day + 1
+    WHERE d.max_distance >= $long AND d.day + 1 <> $end_day + 1
 ),
 departures AS (
     SELECT d.employee_id, d.day - 1 AS bonus_day, d.work_date AS source_date,
            d.max_distance, d.begin_min, d.end_max, d.cost_code_max, d.itinerary,
            CAST(0.5 AS DECIMAL(9, 1)) AS credit
     FROM days d
-    WHERE d.max_distance >= 140 AND d.begin_min <= 800 AND d.day > $start_day
+    WHERE d.max_distance >= $long AND d.begin_min <= 800 AND d.day > $start_day
       AND NOT EXISTS (SELECT 1 FROM days p WHERE p.employee_id = d.employee_id AND p.day = d.day - 1)
 ),
 merged AS (
@@ -115,7 +115,7 @@ ledger_days AS (
 ledger AS (
     SELECT l.employee_id, c.jtext AS ledger_date, l.kind, l.max_distance, l.begin_min, l.end_max,
            l.cost_code_max, l.itinerary, l.credit,
-           CASE WHEN l.max_distance >= 300 THEN 4 WHEN l.max_distance >= 140 THEN 2 ELSE 1 END AS band,
+           CASE WHEN l.max_distance >= $far THEN 4 WHEN l.max_distance >= $long THEN 2 ELSE 1 END AS band,
            l.day
     FROM ledger_days l JOIN cal c ON c.day = l.day
     WHERE l.day >= $start_day AND (NOT $corrected OR l.day <= $end_day)

@@ -147,11 +147,11 @@ def test_a_stopped_payroll_resumes_with_both_tables(spark, small_dir, monkeypatc
     target, written = folder(), []
     replace = months.replace_month
 
-    def stopping(rows, month, table):
+    def stopping(rows, month, table, column):
         if len(written) == 3:  # one table of the second month is done, the other is not
             raise KeyboardInterrupt
         written.append((month, table))
-        replace(rows, month, table)
+        replace(rows, month, table, column)
 
     monkeypatch.setattr(months, "replace_month", stopping)
     with pytest.raises(KeyboardInterrupt):
