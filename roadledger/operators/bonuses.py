@@ -21,7 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.jalali import date_to_jalali, jalali_to_date
+from roadledger.functions.jalali import date_to_jalali, jalali_to_date, to_gregorian
 from roadledger.operators.days import CREDIT
 from roadledger.operators.legs import distance_band
 from roadledger.operators.spans import Span
@@ -94,6 +94,12 @@ def day_events(
     * ``n_arrivals``: the arrivals recorded for this date.
     """
     arrived = arrival_days(arrivals, policy).withColumnRenamed("arrival_day", "day")
+    # The last day row is dated end + 1, and its return bonus falls on the day after.
+    start, end = span.period.start, span.period.end
+    if start is not None:
+        arrived = arrived.where(F.col("day") >= F.lit(to_gregorian(start)))
+    if end is not None:
+        arrived = arrived.where(F.col("day") <= F.date_add(F.lit(to_gregorian(end)), 2))
     return dated_events(days, arrived, span, policy)
 
 

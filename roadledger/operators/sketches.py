@@ -67,29 +67,45 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 
 def _partition_summary(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = None
+        summary, total = pd.Series(dtype="int64"), 0
         for batch in batches:
             if batch.empty:
                 continue
+            total += len(batch)
             counts = batch.groupby(["from_post", "to_post"]).size()
-            merged = counts if summary is None else summary.add(counts, fill_value=0)
+            merged = summary.add(counts, fill_value=0) if len(summary) else counts
             summary = _prune(merged.astype("int64"), k)
-        if summary is not None and len(summary):
-            out = summary.rename("count").reset_index()
-            yield out[["from_post", "to_post", "count"]]
+        if len(summary):
+            yield summary.rename("count").reset_index()[["from_post", "to_post", "count"]]
+        if total:
+            yield pd.DataFrame({
+                "from_post": pd.array([None], "Int64"), "to_post": pd.array([None], "Int64"),
+                "count": [total],
+            })
 
     return summarise
 
 
-def frequent_routes(legs: DataFrame, k: int = HEAVY_COUNTERS) -> DataFrame:
+def route_summaries(legs: DataFrame, k: int = HEAVY_COUNTERS) -> DataFrame:
+    """Frequent-route summaries of the partitions of ``legs``: (from_post, to_post, count).
+
+    Each partition streams its legs through a summary of ``k`` counters (memory: these and one
+    Arrow batch). A row without posts holds the partition's number of legs. Store the result before
+    merging it, so that the legs are read once.
+    """
+    return legs.select("from_post", "to_post").mapInPandas(_partition_summary(k), _SUMMARY)
+
+
+def frequent_routes(summaries: DataFrame, k: int = HEAVY_COUNTERS) -> DataFrame:
     """(from_post, to_post, est) with est <= true count and true - est <= N / (k + 1).
 
-    Each partition streams its legs through a k-counter summary (memory: k counters plus one
-    Arrow batch). Summaries are merged by summing counters per route and subtracting the
-    (k+1)-th largest sum once, which is the mergeable form of the same summary.
+    Summaries of :func:`route_summaries` are merged by summing counters per route and subtracting
+    the (k+1)-th largest sum once, which is the mergeable form of the same summary.
     """
-    partial = legs.select("from_post", "to_post").mapInPandas(_partition_summary(k), _SUMMARY)
-    summed = partial.groupBy("from_post", "to_post").agg(F.sum("count").alias("count"))
+    summed = (
+        summaries.where("from_post IS NOT NULL")
+        .groupBy("from_post", "to_post").agg(F.sum("count").alias("count"))
+    )
     cut = (
         summed.orderBy(F.col("count").desc())
         .limit(k + 1)
@@ -102,17 +118,16 @@ def frequent_routes(legs: DataFrame, k: int = HEAVY_COUNTERS) -> DataFrame:
     )
 
 
-def approx_top_routes(legs: DataFrame, share: float = 0.01, k: int = HEAVY_COUNTERS) -> DataFrame:
+def top_routes(summaries: DataFrame, share: float = 0.01, k: int = HEAVY_COUNTERS) -> DataFrame:
     """Routes carrying at least ``share`` of all legs, with counts that never overcount.
 
     With undercount below N / (k + 1), every route at ``share`` of N has an estimate of at
     least (share - 1/(k+1)) N, so that is the reporting threshold, and nothing below it can
     pass since estimates never exceed true counts.
     """
-    total = legs.agg(F.count(F.lit(1)).alias("n")).scalar()
-    heavy = frequent_routes(legs, k)
-    threshold = (share - 1.0 / (k + 1)) * total
+    total = summaries.where("from_post IS NULL").agg(F.sum("count").alias("n")).scalar()
     return (
-        heavy.where(F.col("est") >= threshold)
+        frequent_routes(summaries, k)
+        .where(F.col("est") >= (share - 1.0 / (k + 1)) * total)
         .select("from_post", "to_post", F.col("est").cast("long").alias("est_legs"))
     )

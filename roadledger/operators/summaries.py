@@ -367,15 +367,14 @@ def route_day_load(legs: DataFrame) -> DataFrame:
 
 
 def post_month_traffic(legs: DataFrame, posts: DataFrame) -> DataFrame:
-    month = jalali_month(F.col("work_date"))
-    ends = legs.select(
-        F.col("from_post").alias("post_id"), month.alias("jalali_month"), "employee_id",
-        F.lit(1).alias("is_out"), F.lit(0).alias("is_in"),
-    ).unionByName(
-        legs.select(
-            F.col("to_post").alias("post_id"), month.alias("jalali_month"), "employee_id",
-            F.lit(0).alias("is_out"), F.lit(1).alias("is_in"),
+    def end(post: str, is_out: int) -> F.Column:
+        return F.struct(
+            F.col(post).alias("post_id"), F.lit(is_out).alias("is_out"), F.lit(1 - is_out).alias("is_in")
         )
+
+    ends = legs.select(
+        jalali_month(F.col("work_date")).alias("jalali_month"), "employee_id",
+        F.inline(F.array(end("from_post", 1), end("to_post", 0))),
     )
     agg = ends.groupBy("post_id", "jalali_month").agg(
         F.sum("is_out").cast("long").alias("legs_out"),

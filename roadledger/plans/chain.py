@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadledger.operators import bonuses, days, legs
 from roadledger.operators.spans import EachMonth, OnePeriod
@@ -40,7 +41,8 @@ def ledger_chain(
     trip = legs.trip_legs(work_forms, routes, posts, period, employee_id, policy, keep_day=True)
     daily = days.mission_days(trip, policy)
     span = OnePeriod(period)
-    events = bonuses.day_events(daily, arrivals, span, policy)
+    own_arrivals = arrivals.where(legs.employee_filter(F.col("employee_id"), employee_id))
+    events = bonuses.day_events(daily, own_arrivals, span, policy)
     returns = bonuses.return_bonus(events, policy)
     departures = bonuses.departure_bonus(events, policy)
     merged = bonuses.merged_bonus(events, policy)

@@ -662,8 +662,13 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routes carrying at least one percent of all qualifying legs."""
-    return sketches.approx_top_routes(trip_legs_for(Tables(spark, tables_dir), EVERY_DAY))
+    """Routes carrying at least one percent of all qualifying legs.
+
+    The small summaries of all partitions are stored first, so the forms are read once."""
+    legs = trip_legs_for(Tables(spark, tables_dir), EVERY_DAY)
+    folder = job_folder(spark, "approx_top_routes", uuid.uuid4().hex)
+    sketches.route_summaries(legs).write.parquet(folder)
+    return sketches.top_routes(spark.read.parquet(folder))
 
 
 def mission_approval_model(spark: SparkSession, tables_dir: str) -> DataFrame:

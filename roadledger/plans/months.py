@@ -36,6 +36,25 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(target, True)
 
 
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty without one."""
+    fs, target = _located(spark, path)
+    if not fs.exists(target):
+        return ""
+    stream = fs.open(target)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, note: str) -> None:
+    fs, target = _located(spark, path)
+    stream = fs.create(target, True)
+    stream.write(bytearray(note, "utf-8"))
+    stream.close()
+
+
 def input_state(tables: Tables, names: list[str]) -> str:
     """A digest of the files behind some tables: their paths, sizes and times."""
     states = []
@@ -66,23 +85,6 @@ class MonthlyTables:
     ):
         self.spark, self.markers, self.tables, self.column = spark, markers, tables, column
 
-    def _note(self, path: str) -> str:
-        """The text of a small file; empty without one."""
-        fs, target = _located(self.spark, path)
-        if not fs.exists(target):
-            return ""
-        stream = fs.open(target)
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-
-    def _write_note(self, path: str, note: str) -> None:
-        fs, target = _located(self.spark, path)
-        stream = fs.create(target, True)
-        stream.write(bytearray(note, "utf-8"))
-        stream.close()
-
     def _marker(self, month: str) -> str:
         return os.path.join(self.markers, month.replace("/", "-"))
 
@@ -93,17 +95,17 @@ class MonthlyTables:
 
         ``compute`` gets these months and returns the rows of each table, with their month.
         """
-        due = [month for month in months if self._note(self._marker(month)) != state]
+        due = [month for month in months if read_note(self.spark, self._marker(month)) != state]
         if not due:
             return
         pointer = os.path.join(f"{self.markers}_staged", f"{state}.ready")
-        staged, _, ready = self._note(pointer).partition("\n")
+        staged, _, ready = read_note(self.spark, pointer).partition("\n")
         made_here = not set(ready.split(",")).issuperset(due)
         if made_here:
             staged = os.path.join(f"{self.markers}_staged", uuid.uuid4().hex)
             for name, rows in compute(due).items():
                 rows.write.partitionBy(self.column).parquet(os.path.join(staged, name))
-            self._write_note(pointer, f"{staged}\n{','.join(due)}")
+            write_note(self.spark, pointer, f"{staged}\n{','.join(due)}")
         for month in due:
             for name, (path, schema) in self.tables.items():
                 rows = self.spark.read.schema(f"{schema}, {self.column} string").parquet(
@@ -111,7 +113,7 @@ class MonthlyTables:
                 )
                 rows = rows.where(F.col(self.column) == month).drop(self.column)
                 replace_month(rows, month, path, self.column)
-            self._write_note(self._marker(month), state)
+            write_note(self.spark, self._marker(month), state)
         if made_here:
             delete_own(self.spark, pointer)
             delete_own(self.spark, staged)

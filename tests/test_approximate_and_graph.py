@@ -55,7 +55,8 @@ def test_frequent_routes_never_overcount(spark, small_dir, legs_pdf):
     exact = Counter(zip(legs_pdf.from_post, legs_pdf.to_post))
     n = len(legs_pdf)
     for k in (5, 50):
-        est = {(r.from_post, r.to_post): r.est for r in sketches.frequent_routes(legs, k).collect()}
+        found = sketches.frequent_routes(sketches.route_summaries(legs, k), k)
+        est = {(r.from_post, r.to_post): r.est for r in found.collect()}
         for key, count in exact.items():
             e = est.get(key, 0)
             assert e <= count and count - e <= n / (k + 1)
