@@ -8,7 +8,9 @@ Words with a digit always count as variable, except in a line of one or two word
 one, as nothing fixed would be left. Such short lines have a template like all others.
 
 A template recurs if enough unrelated documents have it. Copies of a document are not unrelated:
-they share the smallest hash of their word runs, and count once.
+they share the smallest hash of their word runs, and count once. Long lines never recur by chance, so
+a fixed number of documents is enough for them. Short ones do, and the more often the larger the corpus
+is, so they must recur in a share of all documents.
 """
 
 from __future__ import annotations
@@ -27,14 +29,20 @@ from roadledger.llm.words import mix, odd_multipliers, run_hashes, word_hashes,
 LEADING_WORDS = 2
 FIELDS = 4
 LEAST_DOCUMENTS = 10
+# The share of documents in which a line of one, two, or three to five words must recur as well. Ordinary
+# sentences as short as these stay below it.
+SHORT_SHARES = (0.005, 0.002, 0.0001)
 FAMILY_RUN = 5
+# The last bits of a template's key, which tell its place in ``SHORT_SHARES``.
+_LENGTH_BITS = 0b11
 
 
 def line_templates(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The template keys of each line and the line each belongs to.
 
     Line i has the word hashes ``words[bounds[i]:bounds[i + 1]]``. Lines without words
-    have no template, and those with no room for fields have one.
+    have no template, and those with no room for fields have one. The last two bits of a key are the
+    place of the line's length in ``SHORT_SHARES``, from 1, and 0 for longer lines.
     """
     counts = np.diff(bounds)
     lines = np.flatnonzero(counts)
@@ -53,10 +61,13 @@ def line_templates(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, n
     left_out = np.zeros((len(lines), FIELDS + 1), np.uint64)
     np.add.at(left_out, (owner, field), terms)
     salt = mix(sizes.astype(np.uint64) * np.uint64(FIELDS + 1))
-    keys = [mix(total[~open_to] ^ salt[~open_to])]
+    last_bits = np.uint64(_LENGTH_BITS)
+    short = np.minimum(sizes[~open_to], len(SHORT_SHARES)).astype(np.uint64)
+    keys = [mix(total[~open_to] ^ salt[~open_to]) & ~last_bits | short]
     owners = [lines[~open_to]]
     for k in range(FIELDS):
-        keys.append(mix((total - left_out[:, k])[open_to] ^ (salt[open_to] + np.uint64(k + 1))))
+        left = (total - left_out[:, k])[open_to]
+        keys.append(mix(left ^ (salt[open_to] + np.uint64(k + 1))) & ~last_bits)
         owners.append(lines[open_to])
     return np.concatenate(keys), np.concatenate(owners)
 
@@ -100,7 +111,8 @@ def _document_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def without_boilerplate(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:
-    """Drop lines whose template recurs in at least ``least_documents`` unrelated documents.
+    """Drop lines whose template recurs in at least ``least_documents`` unrelated documents, and if
+    they have fewer than six words, also in a share of all documents (``SHORT_SHARES``).
 
     The document with the smallest doc_id keeps them (a null doc_id counts as the largest), so
     nothing is lost from the corpus as a whole. ``text`` becomes the remaining lines, and
@@ -119,10 +131,15 @@ def without_boilerplate(documents: DataFrame, least_documents: int = LEAST_DOCUM
                     "row long, doc_id long, family long, line int, template long"),
         "line-templates",
     )
+    unrelated = lines.agg(F.approx_count_distinct("family", 0.01)).first()[0]
+    length = F.col("template").bitwiseAND(F.lit(_LENGTH_BITS))
+    least = F.lit(least_documents)
+    for place, share in enumerate(SHORT_SHARES, 1):
+        least = F.when(length == place, max(least_documents, share * unrelated)).otherwise(least)
     recurring = (
         lines.groupBy("template", "family").agg(F.min("doc_id").alias("first_id"))
         .groupBy("template").agg(F.count(F.lit(1)).alias("n"), F.min("first_id").alias("first_id"))
-        .filter(F.col("n") >= least_documents).select("template", "first_id")
+        .filter(F.col("n") >= least).select("template", "first_id")
     )
     dropped = (
         lines.join(recurring, "template").filter("doc_id > first_id")

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from roadledger.llm.line_templates import without_boilerplate
+import random
+from collections import defaultdict
+
+import pyarrow as pa
+
+from roadledger.llm.line_templates import FAMILY_RUN, without_boilerplate
+from roadledger.llm.words import run_hashes, word_hashes
 
 NOTICE = "Published by the city office of {} in spring"
 
@@ -62,3 +68,46 @@ def test_odd_rows(spark):
     assert of(23)[0].text == "long " * 50_000
     empty = without_boilerplate(_table(spark, []))
     assert empty.columns == ["doc_id", "text", "n_lines", "n_dropped"] and empty.count() == 0
+
+
+def test_ordinary_short_lines_stay_in_a_large_corpus(spark):
+    lines = lambda i: "\nWith.\nAnd so.\nAll rights reserved." if i % 250 == 0 else ""
+    rows = [(i, _own(i) + f" w{i}" + lines(i) + ("\nShare" if i % 50 == 0 else ""), None)
+            for i in range(5000)]
+    found = {r.doc_id: r.text.split("\n")[1:] for r in without_boilerplate(_table(spark, rows)).collect()}
+    assert found[0] == ["With.", "And so.", "All rights reserved.", "Share"]
+    assert all(found[i] == ["With."] for i in range(250, 5000, 250))
+    assert not any(found[i] for i in range(1, 5000) if i % 250)
+
+
+def _plain_templates(line):
+    words = line.split()
+    if len(words) < 6:
+        return [tuple(words)] if words else []
+    field = lambda i: None if i < 2 else (i - 2) * 4 // (len(words) - 2)
+    return [(k, *[None if field(i) == k else w for i, w in enumerate(words)]) for k in range(4)]
+
+
+def _family(text):
+    runs = run_hashes(word_hashes(pa.array([text]))[0], FAMILY_RUN)
+    return int(runs[: len(text.split()) - FAMILY_RUN + 1].min())
+
+
+def test_against_plain_templates(spark):
+    rng = random.Random(3)
+    texts = {}
+    for i in range(150):
+        made = [" ".join(rng.choice("abc") for _ in range(rng.randint(0, 11))) for _ in range(8)]
+        texts[i] = "\n".join([_own(i) + " " + _own(i + 200), *made])
+    families, first = defaultdict(set), {}
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            for template in _plain_templates(line):
+                families[template].add(_family(text))
+                first.setdefault(template, i)
+    gone = lambda i, line: any(
+        len(families[t]) >= 10 and first[t] < i for t in _plain_templates(line)
+    )
+    wanted = {i: "\n".join(x for x in text.split("\n") if not gone(i, x)) for i, text in texts.items()}
+    found = without_boilerplate(_table(spark, [(i, text, None) for i, text in texts.items()]))
+    assert {r.doc_id: r.text for r in found.collect()} == wanted != texts
