@@ -8,7 +8,8 @@ binary digit. Going through these from the most significant one down narrows the
 highest scores; if several share the last place, smaller ids win.
 
 Vectors are dealt to blocks of bounded size, and queries to chunks, so no task holds a whole table.
-Each pair of a chunk and a block gives a short list, and the lists of a query are merged.
+Each pair of a chunk and a block gives a short list, and the lists of a query are merged. Where there
+are fewer blocks than cores, several tasks search the same block, each for some of the chunks.
 """
 
 from __future__ import annotations
@@ -151,6 +152,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
             [], "query_id long, rank int, vec_id long, score long"
         )
 
+    block_total = sum(sizes.values())
+    parts = min(chunks, -(-vectors.sparkSession.sparkContext.defaultParallelism // block_total))
+    # Spark would merge these small partitions by their bytes; their work is what counts. With few
+    # keys, spare partitions keep most of them apart.
+    tasks = max(block_total * parts, min(4 * block_total * parts, 1000))
+
     def index(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("vec_id")
         rows = table.column("whole").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
@@ -177,7 +184,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         .agg(F.collect_list(F.struct("vec_id", "whole")).alias("queries"))
         .withColumn("blocks", F.coalesce(*[F.when(F.col("size") == s, n) for s, n in sizes.items()]))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+        .withColumn("part", F.pmod("chunk", F.lit(parts)).cast("int"))
     )
+    searched = indexed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +225,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
                     ["query_id", "vec_id", "score"],
                 )
 
-    best = asked.join(indexed, ["size", "block"]).select(
+    keys = ["size", "block", "part"]
+    best = asked.repartition(tasks, *keys).join(searched.repartition(tasks, *keys), keys).select(
         "vec_ids", "low", "widths", "slices", "queries"
     ).mapInArrow(search, "query_id long, vec_id long, score long")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

@@ -110,6 +110,8 @@ class BytePairs:
                 # Of two merges with equal rank the left one happens first, so a pair of the
                 # same rank as the one that built the right side still closes the seam.
                 b, until = self.parts[b][1], built_b + 1
+        if len(self.compatible) >= CACHE_ENTRIES:
+            self.compatible.clear()
         self.compatible[left, right] = fits
         return fits
 
