@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.session import job_folder
@@ -28,7 +28,7 @@ class RoundStore:
         self.round += 1
         path = f"{self.root}/round={self.round:05d}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 def directed_edges(routes: DataFrame) -> DataFrame:
@@ -40,6 +40,13 @@ def directed_edges(routes: DataFrame) -> DataFrame:
     )
 
 
+# A path's length and number of edges in one number, so that the least number is the shortest path with
+# the fewest edges. The last bit is set until the path's extensions have been looked at.
+HOPS_BITS = 24
+KM_SHIFT = HOPS_BITS + 1
+UNREACHED = 2**63 - 1
+
+
 def shortest_distances(
     spark: SparkSession, edges: DataFrame, targets: DataFrame
 ) -> DataFrame:
@@ -49,46 +56,49 @@ def shortest_distances(
     Bellman-Ford over DataFrames: a round extends every improved path by one edge and keeps the
     lexicographic minimum of (km, hops) per (source, node); weights are not negative, so it stops
     after at most (nodes - 1) improving rounds. A path is given up once it is longer than the best
-    known ones from its source to all of that source's targets."""
+    known ones from its source to all of that source's targets.
+
+    Known and new paths meet in one aggregation of plain numbers. All paths of a source are stored
+    together, so Spark combines them before the shuffle: a round shuffles and writes about one row per
+    (source, node), not one per edge."""
     store = RoundStore(spark, "route_shortest_distance")
-    best = store.save(
-        targets.select(
-            F.col("source"), F.col("source").alias("node"),
-            F.lit(0).cast("long").alias("km"), F.lit(0).alias("hops"),
-        ).distinct()
-    )
-    frontier = best
+    length = F.shiftleft(F.col("weight"), KM_SHIFT) + 2
+    steps = store.save(edges.select(F.col("from_post").alias("node"), "to_post", length.alias("length")))
+    wanted = targets.select("source", "node", F.lit(UNREACHED).alias("path"), F.lit(1).alias("wanted"))
+    starts = targets.select(
+        "source", F.col("source").alias("node"), F.lit(1).cast("long").alias("path"), F.lit(0).alias("wanted")
+    ).distinct()
+    rows = wanted.unionByName(starts)
+    reached = F.col("path") != UNREACHED
+    is_open = reached & (F.col("path") % 2 == 1)
     while True:
-        reached = frontier.join(edges, frontier.node == edges.from_post).select(
-            "source", F.col("to_post").alias("node"),
-            (F.col("km") + F.col("weight")).alias("km"), (F.col("hops") + 1).alias("hops"),
+        seen = Observation()
+        best = store.save(
+            rows.groupBy("source", "node").agg(F.min("path").alias("path"), F.max("wanted").alias("wanted"))
+            .observe(seen, F.count_if(is_open).alias("open")).repartition("source")
         )
-        candidates = reached.groupBy("source", "node").agg(
-            F.min(F.struct("km", "hops")).alias("c")
-        ).select("source", "node", F.col("c.km").alias("km"), F.col("c.hops").alias("hops"))
-        old = best.select("source", "node", F.struct("km", "hops").alias("o"))
-        improved = (
-            candidates.join(old, ["source", "node"], "left")
-            .where(F.col("o").isNull() | (F.struct("km", "hops") < F.col("o")))
-            .select("source", "node", "km", "hops")
-        )
-        known = targets.join(best, ["source", "node"], "left").groupBy("source").agg(
-            F.max("km").alias("farthest"), F.count_if(F.col("km").isNull()).alias("unreached")
-        )
-        improved = improved.join(known, "source").where("unreached > 0 OR km <= farthest")
-        improved = store.save(improved.select("source", "node", "km", "hops"))
-        if improved.isEmpty():
+        if not seen.get["open"]:
             break
-        kept = best.join(improved.select("source", "node"), ["source", "node"], "left_anti")
-        best = store.save(kept.unionByName(improved))
-        frontier = improved
-    return best
+        farthest = best.where("wanted = 1").groupBy("source").agg(F.max("path").alias("farthest"))
+        extended = (
+            best.where(is_open).join(steps, "node").join(farthest, "source")
+            .select("source", F.col("to_post").alias("node"), (F.col("path") + F.col("length")).alias("path"),
+                    F.lit(0).alias("wanted"), "farthest")
+            .where("path <= farthest").drop("farthest")
+        )
+        # An equally good path that was extended before is the smaller number and stays as it is.
+        rows = best.withColumn("path", F.when(is_open, F.col("path") - 1).otherwise(F.col("path")))
+        rows = rows.unionByName(extended)
+    hops = F.shiftright("path", 1).bitwiseAND(F.lit(2**HOPS_BITS - 1))
+    return best.where(reached).select(
+        "source", "node", F.shiftright("path", KM_SHIFT).alias("km"), hops.cast("int").alias("hops")
+    )
 
 
 def route_shortest_distance(spark: SparkSession, routes: DataFrame, forms: DataFrame) -> DataFrame:
     """Shortest road distance for every post pair that work forms travel without a stored
     route; km and hops are NULL when the destination is unreachable."""
-    targets = (
+    targets = RoundStore(spark, "unrouted_pairs").save(
         forms.where(
             F.col("from_post").isNotNull()
             & F.col("to_post").isNotNull()

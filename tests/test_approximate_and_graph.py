@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from roadledger.operators import sketches
+from roadledger.operators import graph, sketches
 from roadledger.plans import jobs
 from roadledger.sources.tables import Tables
 
@@ -158,3 +158,17 @@ def test_approval_model_quality(spark):
     assert len(rows) == truth.count() == scored.count()
     assert all(0.0 <= r.p_approve <= 1.0 for r in rows)
     assert _auc([r.approve for r in rows], [r.p_approve for r in rows]) >= 0.65
+
+
+def test_a_search_round_writes_its_paths_once(spark, monkeypatch):
+    written = []
+    save = graph.RoundStore.save
+    monkeypatch.setattr(graph.RoundStore, "save", lambda store, df: written.append(1) or save(store, df))
+    # A chain of five posts, and a direct road as long as two steps of it.
+    edges = spark.createDataFrame(
+        [(1, 2, 10), (2, 3, 0), (3, 4, 10), (4, 5, 10), (1, 4, 20)], "from_post long, to_post long, weight long"
+    )
+    targets = spark.createDataFrame([(1, 5), (1, 4), (5, 1)], "source long, node long")
+    found = {(r.source, r.node): (r.km, r.hops) for r in graph.shortest_distances(spark, edges, targets).collect()}
+    assert found[1, 5] == (30, 2) and found[1, 4] == (20, 1) and (5, 1) not in found
+    assert len(written) <= 5  # the edges, the starting points and three rounds
