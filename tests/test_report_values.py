@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from builders import Case, frame
+from roadledger.operators import report
 from roadledger.plans import exports, jobs
 from roadledger.policy import CORRECTED, DEFAULT_PROVINCE, REGION_INSIDE, REGION_OUTSIDE, Period
 from roadledger.policy import VEHICLE_COMPANY, VEHICLE_PERSONAL
@@ -140,3 +141,21 @@ def test_company_filter(tables):
 def test_written_report_equals_the_report(spark, tables):
     written = exports.export_report(spark, tables, PERIOD, job_folder(spark, "tests", "report-values"))
     assert [r.asDict() for r in written.collect()] == _report(tables)
+
+
+def test_repeated_rows_are_sorted_once(spark):
+    schema = ", ".join(f"{name} {'bigint' if kind == 'long' else kind}" for name, kind in report.REPORT_LAYOUT)
+    row = lambda employee, day: tuple(
+        {"EmpIdRef": employee, "SDate": day}.get(name) for name, _ in report.REPORT_LAYOUT
+    )
+    derived = spark.createDataFrame(
+        [(*row(2, "1402/10/01"), 3), (*row(1, "1402/10/05"), 1)], f"{schema}, copies int"
+    )
+    manual = spark.createDataFrame([row(1, "1402/10/09")], schema)
+    found = report.sorted_report(derived, manual)
+    assert found.columns == [name for name, _ in report.REPORT_LAYOUT]
+    assert [(r.EmpIdRef, r.SDate) for r in found.collect()] == [
+        (1, "1402/10/05"), (1, "1402/10/09"), *[(2, "1402/10/01")] * 3
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Sort [")  # the sort lies below
