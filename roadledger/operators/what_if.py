@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.jalali import date_to_jalali, jalali_month, jalali_to_date
 from roadledger.operators import bonuses, legs
 from roadledger.operators.payroll import AMOUNT, DAYS
-from roadledger.operators.rates import rate_of, with_rates
+from roadledger.operators.rates import RATE_COLUMNS, rate_of, with_rates
 from roadledger.operators.spans import EachMonth, OnePeriod, Span
 from roadledger.policy import CORRECTED_COUNTS, Period, Policy
 
@@ -85,6 +85,30 @@ def _lessened(day: Column, left: Callable[[str], Column], policy: Policy) -> Col
 # --- other limits ----------------------------------------------------------------------
 
 
+def alike_under(limits: list[tuple[int, int, int]], policy: Policy) -> Column:
+    """What the credit of a date turns on under any of ``limits``: its year, whether someone arrived,
+    and its day rows, each shortened to the greatest limit that it reaches."""
+    steps = F.array(*[F.lit(km) for km in sorted({km for chosen in limits for km in chosen})])
+
+    def rounded(source: str, begins: Column) -> Column:
+        day = F.col(source)
+        reached = F.array_max(F.filter(steps, lambda km: km <= day["max_distance"]))
+        begins = begins.cast("array<int>")
+        return F.when(
+            day.isNotNull(),
+            day.withField("max_distance", reached).withField("begin_min", F.lit(None).cast("int"))
+            .withField("detail", begins),
+        ).alias(source)
+
+    # Only a departure depends on when the day began, and only on whether that was early.
+    early = F.lit(policy.early_start_hhmm)
+    begins = F.transform("dep.detail", lambda begin: F.when(begin <= early, early))
+    return F.struct(
+        F.substring(date_to_jalali(F.col("day")), 1, 4).cast("int").alias("jalali_year"),
+        rounded("work", F.lit(None)), rounded("ret", F.lit(None)), rounded("dep", begins), "n_arrivals",
+    )
+
+
 def limit_costs(
     work_forms: DataFrame, routes: DataFrame, posts: DataFrame, arrivals: DataFrame,
     rates: DataFrame, period: Period, limits: list[tuple[int, int, int]],
@@ -100,15 +124,32 @@ def limit_costs(
     # A leg that no longer counts may have been the day's earliest.
     begins = F.array(*[F.min(F.when(F.col("distance") >= n, F.col("begin_hhmm"))) for n in nears])
     arrived = bonuses.arrival_days(arrivals, widest).withColumnRenamed("arrival_day", "day")
-    events = _priced_events(_day_rows(trips, begins), arrived, rates, OnePeriod(period), widest)
-
-    names = ("near", "long", "far")
+    span = OnePeriod(period)
+    events = _priced_events(_day_rows(trips, begins), arrived, rates, span, widest)
+
+    # Days alike in all that the limits can tell apart are credited once, however many employees have one.
+    names, year = ("near", "long", "far"), F.col("alike.jalali_year")
+    for test in (span.from_first(F.col("day")), span.to_last(F.col("day"))):
+        events = events if test is None else events.where(test)
+    kinds = events.select("employee_id", "day", "rates", alike_under(limits, widest).alias("alike"))
+    kinds = kinds.groupBy("employee_id", "rates", "alike").agg(
+        F.min("day").alias("day"), F.count(F.lit(1)).alias("n")
+    )
+    # What a credited day costs in each band, summed over all days of the kind.
+    every = lambda value: F.struct(*[F.sum(value(F.col(f"rates.{rate}"))).alias(rate) for rate in RATE_COLUMNS])
+    totals = kinds.groupBy("alike").agg(
+        F.min("day").alias("day"), F.sum("n").alias("n"),
+        every(lambda rate: F.col("n") * rate.cast("decimal(20,0)")).alias("costs"),
+        every(lambda rate: F.when(rate.isNull(), F.col("n")).otherwise(0)).alias("unpriced"),
+    )
     choices = F.array(*[
         F.struct(*[F.lit(km).alias(name) for name, km in zip(names, chosen)],
                  F.lit(nears.index(chosen[0])).alias("begin"))
         for chosen in limits
     ])
-    events = events.withColumn("limits", F.explode(choices)).select("*", "limits.*")
+    totals = totals.withColumn("limits", F.explode(choices)).select(
+        F.lit(None).cast("long").alias("employee_id"), "*", "alike.*", "limits.*"
+    )
     own = replace(
         widest, min_distance=F.col("near"), bonus_distance=F.col("long"),
         full_return_distance=F.col("far"),
@@ -118,18 +159,29 @@ def limit_costs(
         begin = F.get(day["detail"], F.col("begin"))
         return F.when(day["max_distance"] >= F.col("near"), day.withField("begin_min", begin))
 
+    carried = (*names, "alike", "n", "costs", "unpriced")
     ledger = bonuses.mission_ledger(
-        bonuses.reconsidered(events, under_limits, own), OnePeriod(period, (*names, "rates")), own
+        bonuses.reconsidered(totals, under_limits, own), OnePeriod(period, carried), own
+    )
+    of_band = lambda sums: F.coalesce(rate_of(F.col("band"), sums), F.lit(0))
+    credited = ledger.groupBy("alike", *names).agg(
+        F.sum(F.col("credit") * F.col("n")).alias("days"),
+        F.sum(F.col("credit") * of_band("unpriced")).alias("unpriced_days"),
+        F.sum(F.col("credit") * of_band("costs")).alias("amount"),
+    )
+    costs = credited.groupBy(*names, year.alias("jalali_year")).agg(
+        F.sum("days").cast(DAYS).alias("days"), F.sum("unpriced_days").cast(DAYS).alias("unpriced_days"),
+        F.sum("amount").cast(AMOUNT).alias("amount"),
     )
-    year = F.substring("ledger_date", 1, 4).cast("int").alias("jalali_year")
-    unpriced = F.when(rate_of(F.col("band")).isNull(), F.col("credit")).otherwise(0)
-    per_employee = ledger.groupBy("employee_id", *names, year).agg(
-        F.sum("credit").alias("days"), F.sum(unpriced).alias("unpriced_days"),
-        F.sum(_amount()).alias("amount"),
+    paying = credited.groupBy("alike").agg(F.sort_array(F.collect_set(F.struct(*names))).alias("limits"))
+    travellers = kinds.join(F.broadcast(paying), "alike").groupBy(
+        "employee_id", year.alias("jalali_year")
+    ).agg(F.array_distinct(F.flatten(F.collect_set("limits"))).alias("limits"))
+    counts = travellers.select("jalali_year", F.inline("limits")).groupBy(*names, "jalali_year").agg(
+        F.count(F.lit(1)).alias("n_employees")
     )
-    return per_employee.groupBy(*names, "jalali_year").agg(
-        F.count(F.lit(1)).alias("n_employees"), F.sum("days").cast(DAYS).alias("days"),
-        F.sum("unpriced_days").cast(DAYS).alias("unpriced_days"), F.sum("amount").cast(AMOUNT).alias("amount"),
+    return costs.join(counts, [*names, "jalali_year"]).select(
+        *names, "jalali_year", "n_employees", "days", "unpriced_days", "amount"
     )
 
 

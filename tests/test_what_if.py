@@ -22,7 +22,7 @@ from roadledger.operators import forecast, overstated, what_if
 from roadledger.operators.legs import trip_legs
 from roadledger.operators.spans import EachMonth
 from roadledger.plans import exports, jobs
-from roadledger.policy import EVERY_DAY, Period
+from roadledger.policy import CORRECTED_COUNTS, EVERY_DAY, Period
 from roadledger.sources.tables import Tables
 
 YEAR = Period("1402/01/01", "1402/12/29")
@@ -97,6 +97,18 @@ def test_costs_under_other_limits(spark, given, small_dir):
     assert nothing.count() == 0
 
 
+def test_days_that_no_limit_tells_apart_are_alike(spark):
+    day = "named_struct('max_distance', {}, 'begin_min', 700, 'detail', array({}))"
+    events = spark.range(4).selectExpr(
+        "date'2023-05-01' AS day", "1L AS n_arrivals",
+        f"{day.format('int(array(145, 169, 170, 145)[id])', '800')} AS work", f"{day.format(150, 900)} AS ret",
+        f"{day.format(150, 'int(array(500, 630, 500, 1200)[id])')} AS dep",
+    )
+    alike = what_if.alike_under([(50, 140, 300), (75, 170, 350)], CORRECTED_COUNTS)
+    first, second, longer, later = [row[0] for row in events.select(alike).collect()]
+    assert first == second and first != longer and first != later
+
+
 def test_stakes_equal_ledgers_without_the_form(given):
     tables, con = given
     found = {r.form_id: r for r in what_if.form_outcomes(
