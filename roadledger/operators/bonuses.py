@@ -159,8 +159,11 @@ def dated_events(
     )
     # Each of work, ret and dep has at most one non-null value per key, because day rows are
     # unique per (employee, day); max picks it.
+    # Few rows share a key, so combining them before the shuffle would sort every task's rows to
+    # little effect; they are dealt out first and sorted once.
     return _with_bonuses(
         moved.unionByName(arrived, allowMissingColumns=True)
+        .repartition("employee_id", *span.keys, "day")
         .groupBy("employee_id", *span.keys, "day")
         .agg(
             F.max("work").alias("work"), F.max("ret").alias("ret"), F.max("dep").alias("dep"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger import policy as rules
-from roadledger.functions.text import leg_label
+from roadledger.functions.jalali import date_to_jalali
+from roadledger.functions.text import leg_label, ranked_text, text_rank
 from roadledger.operators.legs import distance_band
 from roadledger.policy import DEFAULT, Policy
 
@@ -38,24 +39,24 @@ def mission_days(legs: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     if policy.with_itinerary:
         itinerary = F.expr(f"listagg(label, '{sep}') WITHIN GROUP (ORDER BY form_id, label)")
     days = labelled.groupBy("employee_id", "day").agg(
-        F.min("work_date").alias("work_date"),
         F.max("distance").alias("max_distance"),
         F.min("distance").alias("min_distance"),
         F.min("begin_hhmm").alias("begin_min"),
         F.max("end_hhmm").alias("end_max"),
-        F.max(F.col("cost_code").cast("string")).alias("cost_code_max"),
-        F.first(itinerary).alias("itinerary") if not policy.with_itinerary
-        else itinerary.alias("itinerary"),
+        F.max(text_rank(F.col("cost_code"))).alias("cost_code_rank"),
+        *([itinerary.alias("itinerary")] if policy.with_itinerary else []),
     )
+    if not policy.with_itinerary:
+        days = days.withColumn("itinerary", itinerary)
     return days.select(
         "employee_id",
-        "work_date",
+        date_to_jalali(F.col("day")).alias("work_date"),
         "day",
         "max_distance",
         "min_distance",
         "begin_min",
         "end_max",
-        "cost_code_max",
+        ranked_text(F.col("cost_code_rank")).alias("cost_code_max"),
         "itinerary",
         F.lit(policy.work_credit).cast(CREDIT).alias("credit"),
         distance_band(F.col("max_distance"), policy).alias("band"),

@@ -11,8 +11,12 @@ report's province labels read four other columns of the forms on their own, by d
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from roadledger.functions.text import ranked_text, text_rank
 from roadledger.plans import jobs
+from roadledger.policy import CORRECTED_COUNTS, EVERY_DAY
+from roadledger.sources.tables import Tables
 
 
 def executed_rollup_scans(df) -> int:
@@ -40,3 +44,20 @@ def test_forms_are_scanned_once(spark, small_dir, name):
 def test_summaries_leave_the_itinerary_out(spark, small_dir, name):
     plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "listagg" not in plan.lower()
+
+
+def test_days_are_grouped_without_sorting_their_legs(spark, small_dir):
+    daily = jobs.chain_from_tables(Tables(spark, small_dir), EVERY_DAY, policy=CORRECTED_COUNTS).days
+    plan = daily._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHash" not in plan
+
+
+def test_whole_numbers_rank_as_their_texts(spark):
+    numbers = [0, 5, 9, 10, 19, 50, 500, -1, -5, -10, -50, 2**63 - 1, -(2**63), None]
+    rank = text_rank(F.col("n"))
+    rows = spark.createDataFrame([(n,) for n in numbers], "n long").select(
+        F.col("n").cast("string").alias("text"), rank.alias("rank"), ranked_text(rank).alias("back")
+    ).collect()
+    assert all(r.back == r.text for r in rows)
+    known = [r for r in rows if r.text is not None]
+    assert sorted(known, key=lambda r: r["rank"]) == sorted(known, key=lambda r: r.text)
