@@ -159,3 +159,9 @@ def test_repeated_rows_are_sorted_once(spark):
     ]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Sort [")  # the sort lies below
+
+
+def test_days_with_many_labels_are_sorted_once(spark, tables):
+    found = jobs.mission_report_for(tables, PERIOD)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(coalesce(titles") < plan.index("Sort [")  # the sort lies below
