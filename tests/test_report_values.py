@@ -165,3 +165,10 @@ def test_days_with_many_labels_are_sorted_once(spark, tables):
     found = jobs.mission_report_for(tables, PERIOD)
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode(coalesce(titles") < plan.index("Sort [")  # the sort lies below
+
+
+def test_written_report_is_read_back_in_order_without_a_sort(spark, tables):
+    written = exports.export_report(spark, tables, PERIOD, job_folder(spark, "tests", "report-order"))
+    assert "Sort" not in written._jdf.queryExecution().optimizedPlan().toString()
+    days = [(r.EmpIdRef, r.SDate) for r in written.collect()]
+    assert days == sorted(days) and len(days) > 1
