@@ -8,7 +8,8 @@ surroundings of each candidate score them, and a threshold calibrated for each k
 
 Labels come from the corpus itself: what a strict pattern finds is personal data, also without the
 country code that gives it away, and other candidates are taken as clean.
-Only fitting uses a sample, bounded by ``SAMPLE_TEXTS`` texts; every whole text is searched.
+Every text counts in fitting: each level of a tree is chosen from sums over all candidates, which
+Spark adds up where the candidates are, and only these sums reach the driver.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 from roadledger.llm.common import ship_package, stored
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_TEXTS = 20_000
 TREES = 40
 TREE_DEPTH = 3
 LEARNING_RATE = 0.3
@@ -33,6 +33,10 @@ LEARNING_RATE = 0.3
 # and so many of them must be there to tell.
 LEAST_PRECISION = 0.98
 LEAST_ACCEPTED = 10
+# Greater values of a feature are told apart no further, so the sums of a level stay few.
+MOST_VALUE = 63
+# Slopes and scores are added up and compared in such fractions, exactly and in any order.
+SLOPE_UNIT, SCORE_UNIT = 2.0**-20, 2.0**-8
 # A candidate joins up to this many neighbouring groups of digits.
 MOST_GROUPS = 5
 
@@ -165,52 +169,83 @@ class Trees:
     base: float
     thresholds: tuple[float, ...] = (np.inf,) * len(KINDS)
 
-    def scores(self, rows: np.ndarray) -> np.ndarray:
-        total, at = np.full(len(rows), self.base), np.arange(len(rows))
-        for feature, limit, value in zip(self.feature, self.limit, self.value):
-            node = np.zeros(len(rows), np.int64)
-            for _ in range(TREE_DEPTH):
-                node = 2 * node + 1 + (rows[at, feature[node]] > limit[node])
-            total += value[node - (2**TREE_DEPTH - 1)]
+    def nodes(self, rows: np.ndarray, tree: int, level: int = TREE_DEPTH) -> np.ndarray:
+        """The node of ``level`` that each row reaches in a tree."""
+        node, at = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for _ in range(level):
+            node = 2 * node + 1 + (rows[at, self.feature[tree][node]] > self.limit[tree][node])
+        return node
+
+    def scores(self, rows: np.ndarray, trees: int = TREES) -> np.ndarray:
+        """The summed values of the first ``trees`` trees."""
+        total = np.full(len(rows), self.base)
+        for tree in range(trees):
+            total += self.value[tree][self.nodes(rows, tree) - (2**TREE_DEPTH - 1)]
         return total
 
 
-def boost(rows: np.ndarray, hits: np.ndarray, counts: np.ndarray) -> Trees:
-    """Fit trees to the gradient of the logistic loss, one after the other. Each row stands for
-    ``counts`` equal candidates, ``hits`` of them confirmed."""
+def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, confirmed candidates and all candidates of each row."""
+    features = batch.column("features")
+    rows = features.flatten().to_numpy().reshape(len(features), -1)
+    return rows, batch.column("hits").to_numpy(), batch.column("n").to_numpy()
+
+
+def _level_sums(examples: DataFrame, trees: Trees, tree: int, level: int, width: int) -> np.ndarray:
+    """Slope and curve of the logistic loss (last axis) summed by node of ``level``, feature and value,
+    under the trees before ``tree``."""
+    shape = (2**level, width, MOST_VALUE + 1)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, np.prod(shape)))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, hits, counts = _columns(batch)
+            chance = 1 / (1 + np.exp(-trees.scores(rows, tree)))
+            node = trees.nodes(rows, tree, level) - (2**level - 1)
+            cells = (node[:, None] * width + np.arange(width)) * (MOST_VALUE + 1) + rows
+            for total, part in zip(sums, (hits - counts * chance, counts * chance * (1 - chance))):
+                total += np.bincount(cells.ravel(), np.repeat(np.rint(part / SLOPE_UNIT), width), len(total))
+        full = np.flatnonzero(sums.any(axis=0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(full), *(pa.array(total[full].astype(np.int64)) for total in sums)],
+            ["cell", "slope", "curve"],
+        )
+
+    found = examples.mapInArrow(add, "cell long, slope long, curve long").groupBy("cell").agg(
+        F.sum("slope").alias("slope"), F.sum("curve").alias("curve")
+    )
+    sums = np.zeros((np.prod(shape), 2))
+    for cell, slope, curve in found.collect():
+        sums[cell] = slope * SLOPE_UNIT, curve * SLOPE_UNIT
+    return sums.reshape(*shape, 2)
+
+
+def boost(examples: DataFrame, hits: int, count: int, width: int) -> Trees:
+    """Fit trees to the gradient of the logistic loss, one after the other. Each row of ``examples``
+    stands for ``n`` equal candidates with ``width`` features, ``hits`` of them confirmed."""
     inner, leaves = 2**TREE_DEPTH - 1, 2**TREE_DEPTH
-    feature, limit = np.zeros((TREES, inner), np.int64), np.zeros((TREES, inner))
-    value = np.zeros((TREES, leaves))
-    share = np.clip(hits.sum() / counts.sum(), 0.001, 0.999)
-    base = float(np.log(share / (1 - share)))
-    total = np.full(len(rows), base)
-    cuts = [np.unique(column)[:-1] for column in rows.T]
-    cuts = [c if len(c) <= 32 else np.unique(np.quantile(c, np.linspace(0, 1, 32))) for c in cuts]
+    share = np.clip(hits / count, 0.001, 0.999)
+    trees = Trees(np.zeros((TREES, inner), np.int64), np.full((TREES, inner), np.inf),
+                  np.zeros((TREES, leaves)), float(np.log(share / (1 - share))))
     for tree in range(TREES):
-        chance = 1 / (1 + np.exp(-total))
-        slope, curve = hits - counts * chance, counts * chance * (1 - chance)
-        node = np.zeros(len(rows), np.int64)
-        for spot in range(inner):
-            inside = np.flatnonzero(node == spot)
-            own, all_slope, all_curve = rows[inside], slope[inside].sum(), curve[inside].sum()
-            best = (0.0, 0, np.inf)
-            for f, steps in enumerate(cuts):
-                if not len(steps) or len(inside) < 2:
-                    continue
-                bins = np.searchsorted(steps, own[:, f])
-                left = np.cumsum(np.bincount(bins, slope[inside], len(steps) + 1))[:-1]
-                heavy = np.cumsum(np.bincount(bins, curve[inside], len(steps) + 1))[:-1]
-                gain = (left**2 / (heavy + 1) + (all_slope - left) ** 2 / (all_curve - heavy + 1)
-                        - all_slope**2 / (all_curve + 1))
-                step = int(gain.argmax())
-                best = max(best, (float(gain[step]), f, float(steps[step])), key=lambda b: b[0])
-            feature[tree, spot], limit[tree, spot] = best[1:]
-            node[inside] = 2 * spot + 1 + (own[:, best[1]] > best[2])
-        leaf = node - inner
-        value[tree] = LEARNING_RATE * np.bincount(leaf, slope, leaves) / (
-            np.bincount(leaf, curve, leaves) + 1)
-        total += value[tree][leaf]
-    return Trees(feature, limit, value, base)
+        for level in range(TREE_DEPTH):
+            for k, sums in enumerate(_level_sums(examples, trees, tree, level, width)):
+                whole = sums[0].sum(axis=0)
+                left = sums.cumsum(axis=1)
+                right = whole - left
+                gain = (left[..., 0]**2 / (left[..., 1] + 1) + right[..., 0]**2 / (right[..., 1] + 1)
+                        - whole[0]**2 / (whole[1] + 1))
+                feature, value = np.unravel_index(gain[:, :-1].argmax(), gain[:, :-1].shape)
+                spot, sides = 2**level - 1 + k, (whole, np.zeros(2))
+                if gain[feature, value] > 0:
+                    trees.feature[tree, spot], trees.limit[tree, spot] = feature, value
+                    sides = left[feature, value], right[feature, value]
+                if level == TREE_DEPTH - 1:
+                    trees.value[tree, 2 * k : 2 * k + 2] = [
+                        LEARNING_RATE * slope / (curve + 1) for slope, curve in sides]
+    return trees
 
 
 def _threshold(scores: np.ndarray, hits: np.ndarray, counts: np.ndarray) -> float:
@@ -225,49 +260,57 @@ def _threshold(scores: np.ndarray, hits: np.ndarray, counts: np.ndarray) -> floa
 
 
 def fit_private_data(documents: DataFrame) -> Trees | None:
-    """Fit the trees on the candidates in up to ``SAMPLE_TEXTS`` distinct texts, chosen by a hash.
+    """Fit the trees on the candidates in all texts; equal texts count once.
 
-    None if the sample has no strict span or nothing else to tell it from.
+    None if the texts have no strict span or nothing else to tell it from.
     """
     ship_package(documents.sparkSession)
     texts = documents.filter("text IS NOT NULL").select("text", F.xxhash64("text").alias("order"))
-    chosen = texts.select("order").distinct().orderBy("order").limit(SAMPLE_TEXTS)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                (order % 3 == 0, features, int(known))
+                (order, place, np.minimum(features, MOST_VALUE), int(known))
                 for order, text in zip(batch.column("order").to_pylist(), batch.column("text"))
-                for features, known in labelled_candidates(text.as_py())
+                for place, (features, known) in enumerate(labelled_candidates(text.as_py()))
             ]
-            kept, features, known = zip(*found) if found else ((), (), ())
+            order, place, features, known = zip(*found) if found else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kept, pa.bool_()), pa.array(features, pa.list_(pa.int32())),
-                 pa.array(known, pa.int64())], ["kept", "features", "known"],
+                [pa.array(order, pa.int64()), pa.array(place, pa.int64()),
+                 pa.array(features, pa.list_(pa.int32())), pa.array(known, pa.int64())],
+                ["order", "place", "features", "known"],
             )
 
     # A third of the texts is kept aside to calibrate the thresholds.
-    sample = stored(
-        texts.join(F.broadcast(chosen), "order", "left_semi").dropDuplicates(["order"])
-        .mapInArrow(examples, "kept boolean, features array<int>, known long")
-        .groupBy("kept", "features").agg(F.sum("known").alias("hits"),
-                                         F.count(F.lit(1)).alias("n")),
-        "private-data-sample",
+    found = stored(
+        texts.mapInArrow(examples, "order long, place long, features array<int>, known long").distinct()
+        .groupBy((F.col("order") % 3 == 0).alias("kept"), "features")
+        .agg(F.sum("known").alias("hits"), F.count(F.lit(1)).alias("n")),
+        "private-data-candidates",
     )
-    found = sample.orderBy(F.xxhash64("features"), "features").limit(4 * SAMPLE_TEXTS).collect()
-    if not found:
-        return None
-    rows = np.array([r.features for r in found], np.float64)
-    hits, counts = np.array([(r.hits, r.n) for r in found], np.float64).T
-    kept = np.array([r.kept for r in found])
-    if not 0 < hits[~kept].sum() < counts[~kept].sum():
+    fitted = found.filter("NOT kept")
+    hits, count, width = fitted.agg(F.sum("hits"), F.sum("n"), F.max(F.size("features"))).first()
+    if not count or not 0 < hits < count:
         return None
-    trees = boost(rows[~kept], hits[~kept], counts[~kept])
-    scores = trees.scores(rows)
+    trees = boost(fitted, hits, count, width)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rows, hits, counts = _columns(batch)
+                steps = np.floor(trees.scores(rows) / SCORE_UNIT).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (rows[:, 0].astype(np.int64), steps, hits, counts)],
+                    ["kind", "step", "hits", "n"],
+                )
+
+    steps = found.filter("kept").mapInArrow(scored, "kind long, step long, hits long, n long")
+    steps = steps.groupBy("kind", "step").agg(F.sum("hits"), F.sum("n")).collect()
+    table = np.array(steps, np.float64).reshape(-1, 4)
     thresholds = []
     for kind in range(len(KINDS)):
-        own = kept & (rows[:, 0] == kind)
-        thresholds.append(_threshold(scores[own], hits[own], counts[own]))
+        _, step, right, every = table[table[:, 0] == kind].T
+        thresholds.append(_threshold(step * SCORE_UNIT, right, every))
     return Trees(trees.feature, trees.limit, trees.value, trees.base, tuple(thresholds))
 
 

@@ -69,6 +69,15 @@ def test_numbers_without_country_code_are_learned(spark):
     assert clean[3] is None and clean[4] == "" and clean[5].endswith("x [email]")
 
 
+def test_every_text_counts_in_fitting(spark):
+    """Only the last of many texts hold numbers; leaving any part of the texts out could miss them."""
+    plain = spark.range(60_000).selectExpr("id + 1000 AS doc_id", "concat('no number here ', uuid()) AS text")
+    plain = plain.selectExpr("doc_id", "translate(text, '0123456789', 'ghijklmnop') AS text")
+    corpus = _corpus(spark)
+    alone, among = fit_private_data(corpus), fit_private_data(plain.unionByName(corpus))
+    assert (alone.value == among.value).all() and alone.thresholds == among.thresholds
+
+
 def test_nothing_to_learn_from(spark):
     table = spark.createDataFrame([(1, "no numbers"), (None, None)], "doc_id long, text string")
     assert fit_private_data(table) is None and fit_private_data(table.limit(0)) is None
