@@ -1,16 +1,18 @@
 """The route graph: shortest road distances and connected networks of posts.
 
-Both jobs iterate joins until nothing changes. The state is bounded by the post table, which
-is reference data (sources x posts rows for distances, one row per post for components), not
-by the fact tables. Each round's result is written to a table in the shared checkpoint folder
-and read back, so lineage stays one round deep and a lost executor recomputes one round only.
+Distances are found in tiles of paths between blocks of posts, components by joins until nothing
+changes. The state is bounded by the post table, which is reference data (posts x posts paths for
+distances, one row per post for components), not by the fact tables. Each round's result is written
+to a table in the shared checkpoint folder and read back, so lineage stays one round deep and a lost
+executor recomputes one round only.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.session import job_folder
@@ -41,57 +43,119 @@ def directed_edges(routes: DataFrame) -> DataFrame:
 
 
 # A path's length and number of edges in one number, so that the least number is the shortest path with
-# the fewest edges. The last bit is set until the path's extensions have been looked at.
+# the fewest edges. Two unreached paths can still be added.
 HOPS_BITS = 24
-KM_SHIFT = HOPS_BITS + 1
-UNREACHED = 2**63 - 1
+UNREACHED = 2**61
+BLOCK_NODES = 1024
+ROWS_AT_ONCE = 32  # so that what NumPy works on stays in the processor's cache
+
+
+def _tile_functions(side: int):
+    """Column functions of tiles. A tile holds the paths from one block of ``side`` nodes to another, row
+    by row; NULL has no path.
+
+    ``closed(paths)`` are the shortest paths within a block. ``shorter(paths, left, right)`` also takes the
+    ways that go by ``left``, then ``right``."""
+
+    def opened(paths):
+        if paths is None:
+            return np.full((side, side), UNREACHED)
+        return np.frombuffer(paths, "int64").reshape(side, side)
+
+    def shorten(paths, left, right):
+        for k in np.flatnonzero((left < UNREACHED).any(axis=0)):
+            for top in range(0, side, ROWS_AT_ONCE):
+                part = paths[top : top + ROWS_AT_ONCE]
+                np.minimum(part, left[top : top + ROWS_AT_ONCE, k, None] + right[k], out=part)
+        return paths.tobytes()
+
+    def closed(paths):
+        within = opened(paths).copy()
+        return shorten(within, within, within)
+
+    def shorter(paths, left, right):
+        return paths if left is None else shorten(opened(paths).copy(), opened(left), opened(right))
+
+    return F.udf(closed, "binary"), F.udf(shorter, "binary")
 
 
 def shortest_distances(
     spark: SparkSession, edges: DataFrame, targets: DataFrame
 ) -> DataFrame:
-    """(source, node, km, hops) for the pairs in ``targets`` (source, node) that are connected, and
-    for nodes on the way: least total weight, fewest hops among equally short paths.
-
-    Bellman-Ford over DataFrames: a round extends every improved path by one edge and keeps the
-    lexicographic minimum of (km, hops) per (source, node); weights are not negative, so it stops
-    after at most (nodes - 1) improving rounds. A path is given up once it is longer than the best
-    known ones from its source to all of that source's targets.
+    """(source, node, km, hops) for the pairs in ``targets`` (source, node) that are connected: least
+    total weight, fewest hops among equally short paths. Weights are not negative.
 
-    Known and new paths meet in one aggregation of plain numbers. All paths of a source are stored
-    together, so Spark combines them before the shuffle: a round shuffles and writes about one row per
-    (source, node), not one per edge."""
+    Blocked Floyd-Warshall: nodes are dealt into blocks in the order of their ids, and the paths from
+    one block to another are one tile. A round lets all paths go through one more block, so the number
+    of rounds is that of blocks, however many edges a path has. A task holds a few tiles of at most 8 MB;
+    tiles without a path do not exist."""
     store = RoundStore(spark, "route_shortest_distance")
-    length = F.shiftleft(F.col("weight"), KM_SHIFT) + 2
-    steps = store.save(edges.select(F.col("from_post").alias("node"), "to_post", length.alias("length")))
-    wanted = targets.select("source", "node", F.lit(UNREACHED).alias("path"), F.lit(1).alias("wanted"))
-    starts = targets.select(
-        "source", F.col("source").alias("node"), F.lit(1).cast("long").alias("path"), F.lit(0).alias("wanted")
-    ).distinct()
-    rows = wanted.unionByName(starts)
-    reached = F.col("path") != UNREACHED
-    is_open = reached & (F.col("path") % 2 == 1)
-    while True:
-        seen = Observation()
-        best = store.save(
-            rows.groupBy("source", "node").agg(F.min("path").alias("path"), F.max("wanted").alias("wanted"))
-            .observe(seen, F.count_if(is_open).alias("open")).repartition("source")
+    ends = [edges.select("from_post"), edges.select("to_post"), targets.select("source")]
+    nodes = ends[0].union(ends[1]).union(ends[2]).toDF("node").where("node IS NOT NULL").distinct()
+    places = store.save(
+        nodes.orderBy("node").rdd.map(lambda row: row[0]).zipWithIndex().toDF("node long, place long")
+    )
+    n_nodes = places.count()
+    n_blocks = -(-n_nodes // BLOCK_NODES)
+    side = -(-n_nodes // max(n_blocks, 1)) or 1
+    closed, shorter = _tile_functions(side)
+
+    def placed(pairs: DataFrame, source: str, node: str) -> DataFrame:
+        """``pairs`` with their tile (``i``, ``j``) and their ``cell`` in it."""
+        starts = places.select(F.col("node").alias(source), F.col("place").alias("start"))
+        stops = places.select(F.col("node").alias(node), F.col("place").alias("stop"))
+        return pairs.join(starts, source).join(stops, node).withColumns({
+            "i": F.expr(f"start div {side}"), "j": F.expr(f"stop div {side}"),
+            "cell": F.expr(f"start % {side} * {side} + stop % {side}"),
+        })
+
+    @F.udf("binary")
+    def tile(cells, lengths):
+        paths = np.full(side * side, UNREACHED)
+        np.minimum.at(paths, cells, lengths)
+        return paths.tobytes()
+
+    @F.udf("array<long>")
+    def lengths_at(paths, cells):
+        return np.frombuffer(paths, "int64")[cells].tolist()
+
+    length = F.shiftleft(F.col("weight").cast("long"), HOPS_BITS) + 1
+    steps = edges.select("from_post", "to_post", length.alias("length")).unionByName(
+        places.select(F.col("node").alias("from_post"), F.col("node").alias("to_post"),
+                      F.lit(0).cast("long").alias("length"))
+    )
+    cells = placed(steps, "from_post", "to_post").groupBy("i", "j").agg(
+        F.collect_list(F.struct("cell", "length")).alias("cells")
+    )
+    tiles = store.save(cells.select("i", "j", tile("cells.cell", "cells.length").alias("paths")))
+    for k in range(n_blocks):
+        in_row, in_column = F.col("i") == k, F.col("j") == k
+        pivot = tiles.where(in_row & in_column).select(closed("paths").alias("pivot"))
+        lines = store.save(
+            tiles.where(in_row | in_column).crossJoin(F.broadcast(pivot)).select(
+                "i", "j", shorter(
+                    "paths", F.when(in_row, F.col("pivot")).otherwise(F.col("paths")),
+                    F.when(in_row, F.col("paths")).otherwise(F.col("pivot")),
+                ).alias("paths"),
+            )
         )
-        if not seen.get["open"]:
+        if n_blocks == 1:
+            tiles = lines
             break
-        farthest = best.where("wanted = 1").groupBy("source").agg(F.max("path").alias("farthest"))
-        extended = (
-            best.where(is_open).join(steps, "node").join(farthest, "source")
-            .select("source", F.col("to_post").alias("node"), (F.col("path") + F.col("length")).alias("path"),
-                    F.lit(0).alias("wanted"), "farthest")
-            .where("path <= farthest").drop("farthest")
+        ways = lines.where(in_column & ~in_row).select("i", F.col("paths").alias("left")).crossJoin(
+            lines.where(in_row & ~in_column).select("j", F.col("paths").alias("right"))
         )
-        # An equally good path that was extended before is the smaller number and stays as it is.
-        rows = best.withColumn("path", F.when(is_open, F.col("path") - 1).otherwise(F.col("path")))
-        rows = rows.unionByName(extended)
-    hops = F.shiftright("path", 1).bitwiseAND(F.lit(2**HOPS_BITS - 1))
-    return best.where(reached).select(
-        "source", "node", F.shiftright("path", KM_SHIFT).alias("km"), hops.cast("int").alias("hops")
+        others = tiles.where(~in_row & ~in_column).join(ways, ["i", "j"], "full")
+        others = others.select("i", "j", shorter("paths", "left", "right").alias("paths"))
+        tiles = store.save(others.unionByName(lines))
+    wanted = placed(targets.select("source", "node").distinct(), "source", "node").groupBy("i", "j").agg(
+        F.collect_list(F.struct("source", "node", "cell")).alias("pairs")
+    )
+    found = wanted.join(tiles, ["i", "j"]).select("pairs", lengths_at("paths", "pairs.cell").alias("path"))
+    found = found.select(F.explode(F.arrays_zip("pairs", "path")).alias("p")).select("p.pairs.*", "p.path")
+    hops = F.col("path").bitwiseAND(F.lit(2**HOPS_BITS - 1))
+    return found.where(F.col("path") < UNREACHED).select(
+        "source", "node", F.shiftright("path", HOPS_BITS).alias("km"), hops.cast("int").alias("hops")
     )
 
 

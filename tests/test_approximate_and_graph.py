@@ -172,3 +172,21 @@ def test_a_search_round_writes_its_paths_once(spark, monkeypatch):
     found = {(r.source, r.node): (r.km, r.hops) for r in graph.shortest_distances(spark, edges, targets).collect()}
     assert found[1, 5] == (30, 2) and found[1, 4] == (20, 1) and (5, 1) not in found
     assert len(written) <= 5  # the edges, the starting points and three rounds
+
+
+def test_long_ways_take_a_round_for_each_block_of_posts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BLOCK_NODES", 8)
+    written = []
+    save = graph.RoundStore.save
+    monkeypatch.setattr(graph.RoundStore, "save", lambda store, df: written.append(1) or save(store, df))
+    # Two chains of twelve posts whose ids alternate, so that ways cross all blocks, and some short cuts.
+    roads = [(i, i + 2, 5 + i % 3) for i in range(22)] + [(20, 2, 4), (3, 15, 30), (0, 8, 24), (9, 1, 0)]
+    edges = spark.createDataFrame(roads, "from_post long, to_post long, weight long")
+    pairs = [(a, b) for a in range(24) for b in range(24)]
+    targets = spark.createDataFrame(pairs, "source long, node long")
+    found = {(r.source, r.node): (r.km, r.hops) for r in graph.shortest_distances(spark, edges, targets).collect()}
+    links = defaultdict(dict)
+    for a, b, km in roads:
+        links[a][b] = km
+    assert found == {(a, b): best for a in range(24) for b, best in _dijkstra(links, a).items()}
+    assert len(written) <= 2 + 2 * 3  # the posts, their roads and two for each block
